@@ -74,11 +74,11 @@ def _ingested(spark: SparkSession, raw_dir: str, source: str, name: str, with_ro
     return store, batch
 
 
-def _stored_rollups(spark: SparkSession, raw_dir: str, name: str) -> Store:
+def _stored_rollups(spark: SparkSession, raw_dir: str, name: str, tables=schemas.ROLLUPS) -> Store:
     """A store holding only the rollups of the conformed events."""
     store = new_store(spark, name)
     rows = cf.accepted(cf.conform_events(read_raw(spark, raw_dir, "app_events")), schemas.EVENTS, keep_flags=True)
-    ing.store_rollups(store, rows, f"{_run_id()}-app_events")
+    ing.store_rollups(store, rows, f"{_run_id()}-app_events", tables)
     return store
 
 
@@ -212,22 +212,22 @@ def late_event_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dau_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the daily partial states of the events in dau_agg and read
     them back as numbers."""
-    store = _stored_rollups(spark, raw_dir, "dau_rollup")
+    store = _stored_rollups(spark, raw_dir, "dau_rollup", ("dau_agg",))
     return reports.dau_rollup_report(store.read("dau_agg"))
 
 
 def event_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    store = _stored_rollups(spark, raw_dir, "event_rollup")
+    store = _stored_rollups(spark, raw_dir, "event_rollup", ("event_daily_agg",))
     return reports.event_rollup_report(store.read("event_daily_agg"))
 
 
 def daily_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
-    store = _stored_rollups(spark, raw_dir, "daily_active_users")
+    store = _stored_rollups(spark, raw_dir, "daily_active_users", ("dau_agg",))
     return reports.daily_active_users(store.read("dau_agg"))
 
 
 def top_events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    store = _stored_rollups(spark, raw_dir, "top_events")
+    store = _stored_rollups(spark, raw_dir, "top_events", ("event_daily_agg",))
     return reports.top_events(store.read("event_daily_agg"))
 
 

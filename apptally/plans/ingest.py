@@ -9,6 +9,7 @@ output instead of adding to it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -43,10 +44,33 @@ def check(source_table: str, raw: DataFrame) -> DataFrame:
     return conform(raw, SPEC_OF[TARGET_OF[source_table]])
 
 
-def store_rollups(store: Store, events: DataFrame, batch_id: str) -> None:
-    """Add the partial states of a batch of events to both rollups."""
-    store.write("dau_agg", dau_states(events), batch_id)
-    store.write("event_daily_agg", event_states(events), batch_id)
+ROLLUP_BUILDERS = {"dau_agg": dau_states, "event_daily_agg": event_states}
+
+
+def run_writes(writes: list) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Each write is its own job and commit; running them side by side lets
+    small batches share the executors instead of waiting on each other's
+    fixed costs. Every write is attempted; the first failure is raised.
+    """
+    if len(writes) == 1:
+        writes[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(w) for w in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
+def rollup_writes(store: Store, events: DataFrame, batch_id: str, tables=schemas.ROLLUPS) -> list:
+    return [lambda t=t: store.write(t, ROLLUP_BUILDERS[t](events), batch_id) for t in tables]
+
+
+def store_rollups(store: Store, events: DataFrame, batch_id: str, tables=schemas.ROLLUPS) -> None:
+    """Add the partial states of a batch of events to the rollups."""
+    run_writes(rollup_writes(store, events, batch_id, tables))
 
 
 def store_checked(store: Store, source_table: str, checked: DataFrame, batch_id: str, with_rollups: bool = True) -> None:
@@ -54,10 +78,14 @@ def store_checked(store: Store, source_table: str, checked: DataFrame, batch_id:
     target = TARGET_OF[source_table]
     spec = SPEC_OF[target]
     rows = accepted(checked, spec, keep_flags=True)
-    store.write(target, rows.drop("arrived_late") if "arrived_late" in rows.columns else rows, batch_id)
+    table_rows = rows.drop("arrived_late") if "arrived_late" in rows.columns else rows
+    writes = [
+        lambda: store.write(target, table_rows, batch_id),
+        lambda: store.write("quarantine", rejected(checked, source_table), batch_id),
+    ]
     if target == "events" and with_rollups:
-        store_rollups(store, rows, batch_id)
-    store.write("quarantine", rejected(checked, source_table), batch_id)
+        writes += rollup_writes(store, rows, batch_id)
+    run_writes(writes)
 
 
 def ingest(store: Store, source_table: str, raw: DataFrame, batch_id: str, with_rollups: bool = True) -> None:

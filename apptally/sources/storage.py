@@ -5,9 +5,9 @@ Layout: ``<root>/<table>/ym=<YYYYMM>/batch_id=<id>/part-*.parquet``.
 * Appends are dynamic partition overwrites of ``(ym, batch_id)``: a batch
   that is written again (a retried delivery, a replayed micro-batch) replaces
   its own files and nothing else.
-* Rows are range-partitioned on ``(ym, sort key)`` before the write, so a hot
-  month is split across many tasks and every file is clustered on the sort
-  key, which lets Parquet min/max statistics skip row groups on reads.
+* Rows are rebalanced on ``ym`` before the write (adaptive execution splits
+  a hot month across tasks and merges small ones) and sorted on the sort key
+  within each file, which lets Parquet min/max statistics skip row groups.
 * Rewrites (compaction, expiry, upserts, backfills) write the new content of
   whole months to a staging folder first and then swap each month folder in
   one rename. The replaced month folder is moved to ``_retired/<token>/``,
@@ -64,7 +64,10 @@ class Store:
         return [n[len("batch_id=") :] for n in self.fs.list_dirs(f"{self.path(table)}/ym={ym}") if n.startswith("batch_id=")]
 
     def exists(self, table: str) -> bool:
-        return self.fs.has_files(self.path(table))
+        """Whether the table holds any partition folder (a cheap listing of
+        its top level, not of every file)."""
+        first = "source_table=" if table == "quarantine" else "ym="
+        return any(n.startswith(first) for n in self.fs.list_dirs(self.path(table)))
 
     # -- writing --------------------------------------------------------------
 
@@ -73,17 +76,24 @@ class Store:
         return ("source_table", "batch_id") if table == "quarantine" else schemas.PARTITION_COLUMNS
 
     def _prepared(self, table: str, df: DataFrame, batch_id: str | None) -> DataFrame:
+        """Select the table's columns and lay the rows out for the write.
+
+        A rebalance on the first partition column lets adaptive execution
+        cut a hot month into several tasks and merge small ones, so files
+        come out near the advisory size without a sampling pass over the
+        input; rows are then sorted on the table's sort key within files.
+        """
         spec = schemas.STORED[table]
         cols = [F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns]
-        if table != "quarantine":
-            if "ym" in df.columns and batch_id is None:
-                cols += [F.col("ym").cast("int").alias("ym"), F.col("batch_id")]
-            else:
-                cols += [year_month("date").alias("ym"), F.lit(batch_id).alias("batch_id")]
-            out = df.select(*cols)
-            return out.repartitionByRange("ym", *spec.sort_key).sortWithinPartitions("ym", "batch_id", *spec.sort_key)
-        cols += [F.lit(batch_id).alias("batch_id")]
-        return df.select(*cols)
+        if table == "quarantine":
+            out = df.select(*cols, F.lit(batch_id).alias("batch_id"))
+            return out.hint("rebalance", "source_table").sortWithinPartitions("source_table", "reason")
+        if "ym" in df.columns and batch_id is None:
+            cols += [F.col("ym").cast("int").alias("ym"), F.col("batch_id")]
+        else:
+            cols += [year_month("date").alias("ym"), F.lit(batch_id).alias("batch_id")]
+        out = df.select(*cols)
+        return out.hint("rebalance", "ym").sortWithinPartitions("ym", "batch_id", *spec.sort_key)
 
     def write(self, table: str, df: DataFrame, batch_id: str) -> None:
         """Append ``df`` as batch ``batch_id``; writing a batch again replaces it."""

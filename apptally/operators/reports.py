@@ -142,6 +142,18 @@ def acquisition(events: DataFrame, lg: int = LG_NOM_ENTRIES) -> DataFrame:
     )
 
 
+def acquisition_exact(events: DataFrame) -> DataFrame:
+    """Session starts per date, app and campaign tags with exact distinct
+    sessions and users: the check for the sketch-based acquisition report."""
+    return events.where(F.col("event_name") == SESSION_START).groupBy(
+        "date", "app_id", "utm_source", "utm_medium", "utm_campaign"
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+    )
+
+
 def active_users_exact(events: DataFrame) -> DataFrame:
     """Exact distinct users and events per date, app and platform."""
     return events.groupBy("date", "app_id", "platform").agg(

@@ -168,6 +168,10 @@ def acquisition(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.acquisition(events_of(spark, raw_dir))
 
 
+def acquisition_exact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.acquisition_exact(events_of(spark, raw_dir))
+
+
 def first_seen(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.first_seen(events_of(spark, raw_dir))
 

@@ -10,7 +10,6 @@ in whole. Untouched months are never read or written.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from apptally.operators.sessions import latest_sessions, superseded_months, with
 from apptally.sources.storage import Store
 
 COMPACTED = "compacted"
-TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def _utc(ts: dt.datetime) -> dt.datetime:
@@ -61,8 +59,9 @@ def expire(store: Store, table: str, as_of: dt.datetime) -> dict:
     months = [r["ym"] for r in per_month if r["gone"] > 0]
     if months:
         with store.writer_lock(table):
+            seen = store.batch_listing(table, months)
             survivors = store.read(table).where(F.col("ym").isin(months) & ~expired(spec, as_of))
-            store.replace_months(table, survivors, months)
+            store.replace_months(table, survivors, months, seen)
     store.note(table, "expired_as_of", _utc(as_of).isoformat())
     return {"table_name": table, "rows_before": before, "rows_removed": removed, "rows_after": before - removed}
 
@@ -99,8 +98,9 @@ def compact(store: Store, table: str) -> list[int]:
     if not months:
         return []
     with store.writer_lock(table):
+        seen = store.batch_listing(table, months)
         content = _compacted_content(store, table, months)
-        store.replace_months(table, content, months)
+        store.replace_months(table, content, months, seen)
     return months
 
 
@@ -110,8 +110,9 @@ def compact_sessions(store: Store) -> list[int]:
     if not months:
         return []
     with store.writer_lock("sessions"):
+        seen = store.batch_listing("sessions", months)
         content = latest_sessions(store.read("sessions").where(F.col("ym").isin(months))).withColumn("batch_id", F.lit(COMPACTED))
-        store.replace_months("sessions", content, months)
+        store.replace_months("sessions", content, months, seen)
     return months
 
 
@@ -127,9 +128,10 @@ def upsert_sessions(store: Store, versions: DataFrame) -> list[int]:
     if not months:
         return []
     with store.writer_lock("sessions"):
+        seen = store.batch_listing("sessions", months)
         current = store.read("sessions").where(F.col("ym").isin(months)).drop("batch_id")
         merged = latest_sessions(current.unionByName(batch.select(*current.columns)))
-        store.replace_months("sessions", merged.withColumn("batch_id", F.lit(COMPACTED)), months)
+        store.replace_months("sessions", merged.withColumn("batch_id", F.lit(COMPACTED)), months, seen)
     return months
 
 
@@ -157,7 +159,7 @@ def backfill_rollups(store: Store, months: list[int]) -> list[int]:
     for table, build in (("dau_agg", dau_states), ("event_daily_agg", event_states)):
         states = build(events).withColumn("ym", F.year("date") * 100 + F.month("date")).withColumn("batch_id", F.lit("backfill"))
         with store.writer_lock(table):
-            store.replace_months(table, states, wanted)
+            store.replace_months(table, states, wanted, store.batch_listing(table, wanted))
     return wanted
 
 
@@ -206,6 +208,3 @@ def compare_tables(left: dict[str, DataFrame], right: dict[str, DataFrame], left
         out = part if out is None else out.unionByName(part)
     return out
 
-
-def files_for(size_bytes: int) -> int:
-    return max(1, math.ceil(size_bytes / TARGET_FILE_BYTES))

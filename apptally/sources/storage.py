@@ -153,13 +153,19 @@ class Store:
         finally:
             self.fs.remove_own(marker)
 
-    def replace_months(self, table: str, df: DataFrame, months: list[int]) -> None:
+    def batch_listing(self, table: str, months: list[int] | None = None) -> dict[int, set[str]]:
+        """The committed batches of each month, as seen now."""
+        return {m: set(self.batches(table, m)) for m in (months if months is not None else self.months(table))}
+
+    def replace_months(self, table: str, df: DataFrame, months: list[int], read_batches: dict[int, set[str]] | None = None) -> None:
         """Swap in new content for whole months.
 
         ``df`` holds the complete new rows of ``months`` (with ``ym`` and
         ``batch_id``). Months with no row in ``df`` are dropped. All months
         are staged before the first swap, so a failed staging write leaves
-        the table as it was.
+        the table as it was. ``read_batches`` names the batches ``df`` was
+        built from; a batch committed into one of the months after that is
+        carried over into the new month unchanged rather than set aside.
         """
         if not months:
             return
@@ -176,6 +182,9 @@ class Store:
         for ym in wanted:
             live = f"{self.path(table)}/ym={ym}"
             staged = f"{staging}/ym={ym}"
+            if read_batches is not None and self.fs.exists(live):
+                for late in sorted(set(self.batches(table, ym)) - read_batches.get(ym, set())):
+                    self.fs.rename(f"{live}/batch_id={late}", f"{staged}/batch_id={late}")
             if self.fs.exists(live):
                 self.fs.rename(live, f"{self.path(table)}/_retired/{token}/ym={ym}")
             if self.fs.exists(staged):

@@ -113,6 +113,18 @@ def test_events_compaction_keeps_every_row(spark, raw_events):
     assert mt.compact(store, "events") == []
 
 
+def test_batch_committed_during_a_rewrite_is_kept(spark, raw_events):
+    store = new_store(spark)
+    first, late = raw_events.randomSplit([3.0, 1.0], seed=9)
+    ing.ingest(store, "app_events", first, "b1", with_rollups=False)
+    months = store.months("events")
+    seen = store.batch_listing("events", months)
+    content = store.read("events").withColumn("batch_id", F.lit(mt.COMPACTED))
+    ing.ingest(store, "app_events", late, "late", with_rollups=False)
+    store.replace_months("events", content, months, seen)
+    assert store.read("events").count() == conformed_events(raw_events).count()
+
+
 def test_session_compaction_and_upsert(spark, raw_sessions):
     expected = multiset(latest_sessions(conformed_sessions(raw_sessions)))
     store = new_store(spark)

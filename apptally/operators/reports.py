@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from apptally.functions.calendar import (
@@ -183,10 +184,17 @@ def user_days(events: DataFrame) -> DataFrame:
 
 
 def user_activity_days(events: DataFrame) -> DataFrame:
-    """Each identified user's active days per app with first date and offset."""
-    days = user_days(events)
-    first = days.groupBy("user_id", "app_id").agg(F.min("date").alias("first_date"))
-    return days.join(first, ["user_id", "app_id"]).select(
+    """Each identified user's active days per app with first date and offset.
+
+    The first date is a window minimum over the user's day rows, not a join
+    of per-user minimums back onto them: the events are scanned once, and a
+    window partition holds one row per active day, so even the heaviest
+    user's partition is bounded by the calendar.
+    """
+    days = user_days(events).withColumn(
+        "first_date", F.min("date").over(Window.partitionBy("user_id", "app_id"))
+    )
+    return days.select(
         "user_id",
         "app_id",
         "date",

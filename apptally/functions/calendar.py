@@ -34,6 +34,12 @@ def utc_hour(ts: Column | str) -> Column:
     return F.pmod(F.floor(micros / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
+def utc_hour_start(ts: Column | str) -> Column:
+    """The instant at the start of the UTC hour holding an instant."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(F.floor(micros / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+
+
 def year_month(d: Column | str) -> Column:
     """Month as an integer, year * 100 + month."""
     d = _col(d)

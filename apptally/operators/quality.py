@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apptally import schemas
-from apptally.functions.calendar import utc_date
+from apptally.functions.calendar import utc_date, year_month
 from apptally.operators.conform import accepted, conform
 
 _MICROS_PER_SECOND = 1_000_000
@@ -69,6 +69,24 @@ def quarantine_report(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("source_table", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
+def quarantine_samples(quarantined: DataFrame) -> DataFrame:
+    """Per source table and reason: rejected records and one example.
+
+    The example is the least record in string order, with its payload id,
+    so the same delivery gives the same example at any partitioning and on
+    any retry. Both aggregates are partial on the map side, so a reason
+    holding most of the rejects is reduced per task before the shuffle.
+    """
+    sample = F.min(F.struct(F.col("record"), F.col("payload_id"))).alias("_sample")
+    return quarantined.groupBy("source_table", "reason").agg(F.count(F.lit(1)).alias("rejected"), sample).select(
+        "source_table",
+        "reason",
+        "rejected",
+        F.col("_sample.record").alias("sample_record"),
+        F.col("_sample.payload_id").alias("sample_payload_id"),
+    )
+
+
 def rollup_audit(events: DataFrame, dau_agg: DataFrame) -> DataFrame:
     """Per date and app present in either: raw and rolled-up event and
     session-start counts, and whether both pairs agree."""
@@ -92,6 +110,43 @@ def rollup_audit(events: DataFrame, dau_agg: DataFrame) -> DataFrame:
     )
 
 
+def compaction_summary(
+    table: str,
+    rows_before: DataFrame,
+    rows_after: DataFrame,
+    values_before: DataFrame,
+    values_after: DataFrame,
+) -> DataFrame:
+    """Per month of a rollup table: partial rows before and after a
+    compaction, and whether every report value stayed the same.
+
+    ``rows_*`` hold (ym, rows); ``values_*`` hold one report row per key
+    with its date. A key's values match when the same whole row occurs
+    once on each side. The three measures are long rows pivoted per month,
+    so no join is needed.
+    """
+    values = list(values_before.columns)
+    tagged = values_before.select(*values, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+        values_after.select(*values, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+    )
+    grouped = tagged.groupBy(*values).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+    differ = grouped.select(year_month("date").alias("ym"), F.lit("differ").alias("m"), (F.col("_b") != F.col("_a")).cast("long").alias("n"))
+    long = (
+        rows_before.select("ym", F.lit("before").alias("m"), F.col("rows").alias("n"))
+        .unionByName(rows_after.select("ym", F.lit("after").alias("m"), F.col("rows").alias("n")))
+        .unionByName(differ)
+    )
+    return long.groupBy("ym").agg(
+        _measure("before").alias("rows_before"),
+        _measure("after").alias("rows_after"),
+        (_measure("differ") == 0).alias("same_values"),
+    ).select(F.lit(table).alias("table_name"), "ym", "rows_before", "rows_after", "same_values")
+
+
+def _measure(m: str):
+    return F.coalesce(F.sum(F.when(F.col("m") == m, F.col("n"))), F.lit(0)).cast("long")
+
+
 def _zero_if_null(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("long")
 

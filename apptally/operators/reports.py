@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from apptally.functions.calendar import (
     month_start,
     utc_hour,
+    utc_hour_start,
     week_start_sunday,
     weekday_monday_first,
     year_month,
@@ -308,6 +309,45 @@ def error_versions(errors: DataFrame) -> DataFrame:
     )
 
 
+# Thresholds of an error burst: at least this many errors in the hour, and
+# this many standard deviations of a Poisson count above the usual rate.
+BURST_MIN_ERRORS = 5
+BURST_SIGMA = 3.0
+
+
+def error_bursts(errors: DataFrame, min_errors: int = BURST_MIN_ERRORS, sigma: float = BURST_SIGMA) -> DataFrame:
+    """Hours in which one app's errors of one type far exceed their usual rate.
+
+    Errors are counted per app, error type and UTC hour. The usual rate of an
+    hour is that type's count over every other hour from its first to its
+    last error hour (hours without errors count as zero), so a burst does
+    not raise its own baseline. An hour is a burst when it holds at least
+    ``min_errors`` errors and lies ``sigma`` Poisson standard deviations
+    (at least 1) above the usual rate; a type seen in one hour only has no
+    baseline and is never flagged.
+
+    The hourly counts are partial aggregates before their shuffle, so a hot
+    app or type is reduced map-side. The per-type totals are a window over
+    the hourly rows of one app and type, which the calendar bounds (one row
+    per hour of the errors' one-year lifetime), not the error volume.
+    """
+    hourly = errors.groupBy("app_id", "error_type", utc_hour_start("occurred_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("errors"),
+        F.count_distinct(F.when(F.col("session_id") != "", F.col("session_id"))).alias("sessions"),
+    )
+    per_type = Window.partitionBy("app_id", "error_type")
+    span = (F.unix_micros(F.max("hour").over(per_type)) - F.unix_micros(F.min("hour").over(per_type))) / F.lit(3_600_000_000) + 1
+    typed = hourly.select("*", F.sum("errors").over(per_type).alias("_total"), span.cast("long").alias("_span"))
+    usual = (F.col("_total") - F.col("errors")).cast("double") / (F.col("_span") - 1)
+    scored = typed.where(F.col("_span") > 1).withColumn("usual_per_hour", usual)
+    excess = (F.col("errors") - F.col("usual_per_hour")) / F.sqrt(F.greatest(F.col("usual_per_hour"), F.lit(1.0)))
+    return (
+        scored.withColumn("excess_sigma", excess)
+        .where((F.col("errors") >= min_errors) & (F.col("excess_sigma") >= sigma))
+        .select("app_id", "error_type", "hour", "errors", "sessions", "usual_per_hour", "excess_sigma")
+    )
+
+
 # -- sessions -----------------------------------------------------------------
 
 

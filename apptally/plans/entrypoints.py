@@ -145,6 +145,12 @@ def quarantine_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.quarantine_report(ing.quarantined(read_all_raw(spark, raw_dir)))
 
 
+def quarantine_samples(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One example rejected record per source table and reason, with counts."""
+    configure(spark)
+    return quality.quarantine_samples(ing.quarantined(read_all_raw(spark, raw_dir)))
+
+
 def load_all(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ingest all five deliveries in one run and report the counts."""
     store = new_store(spark, "load_all")
@@ -271,6 +277,11 @@ def error_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.error_versions(errors_of(spark, raw_dir))
 
 
+def error_bursts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hours in which an app's errors of one type far exceed their usual rate."""
+    return reports.error_bursts(errors_of(spark, raw_dir))
+
+
 def latest_sessions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Latest version of each session per month and app."""
     return latest_sessions(sessions_of(spark, raw_dir))
@@ -342,6 +353,16 @@ def backfill_rollups(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.top_events(rows)
 
 
+def rollup_compaction_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ingest both event deliveries (rows and collector bodies) as their own
+    batches, so rollup keys hold several partial rows, then compact both
+    rollups and report per table and month what changed."""
+    store = new_store(spark, "rollup_compaction_report")
+    raw = read_all_raw(spark, raw_dir, ("app_events", "event_payloads"))
+    ing.load_all(store, raw, _run_id())
+    return mt.compact_rollups_checked(store)
+
+
 # -- snapshots, SQL, sample data ---------------------------------------------------------
 
 

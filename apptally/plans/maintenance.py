@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from apptally import schemas
 from apptally.functions.calendar import plus_years
-from apptally.operators.quality import multiset_compare
+from apptally.operators.quality import compaction_summary, multiset_compare
+from apptally.operators.reports import dau_rollup_report, event_rollup_report
 from apptally.operators.rollups import dau_states, event_states, merge_partials
 from apptally.operators.sessions import latest_sessions, superseded_months, with_month
 from apptally.sources.storage import Store
@@ -104,6 +105,37 @@ def compact(store: Store, table: str) -> list[int]:
     return months
 
 
+REPORT_OF_ROLLUP = {"dau_agg": dau_rollup_report, "event_daily_agg": event_rollup_report}
+
+
+def _rows_per_month(df: DataFrame) -> DataFrame:
+    return df.groupBy("ym").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def compact_rollups_checked(store: Store, tables=schemas.ROLLUPS) -> DataFrame:
+    """Compact rollup tables and report, per table and month, partial rows
+    before and after and whether every report value stayed the same.
+
+    The rewrite replaces the files a lazy plan would read, so the state
+    before it (rows per month and one report row per key) is first
+    materialised with a reliable checkpoint in the session's checkpoint
+    folder. Both sides are aggregates of the rollup, bounded by its keys.
+    """
+    parts = []
+    for table in tables:
+        report = REPORT_OF_ROLLUP[table]
+        rows_before = _rows_per_month(store.read(table)).checkpoint(eager=True)
+        values_before = report(store.read(table)).checkpoint(eager=True)
+        compact(store, table)
+        rows_after = _rows_per_month(store.read(table))
+        values_after = report(store.read(table))
+        parts.append(compaction_summary(table, rows_before, rows_after, values_before, values_after))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def compact_sessions(store: Store) -> list[int]:
     """Rewrite only months holding superseded session versions."""
     months = sorted({r["ym"] for r in superseded_months(store.read("sessions")).collect()})

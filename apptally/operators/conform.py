@@ -116,6 +116,43 @@ def rejected(checked: DataFrame, source_table: str) -> DataFrame:
     )
 
 
+def may_be_rejected(raw: DataFrame, spec: schemas.TableSpec) -> Column:
+    """A predicate on the raw columns that holds for every row :func:`conform`
+    rejects (and possibly for others).
+
+    Filtering the raw delivery with it before conforming leaves the rejects
+    unchanged, but it is a plain comparison of stored columns, so it reaches
+    the Parquet scan: row groups whose null counts and min/max values rule
+    out a reject are skipped rather than read. A column that must be cast
+    first gives no such bound and keeps every row.
+    """
+    fields = {f.name: f.dataType for f in raw.schema.fields}
+    conds = []
+    time_col = next(c for c in spec.input_columns if c.name == spec.time_column)
+    if fields.get(time_col.name) != time_col.dtype:
+        return F.lit(True)
+    conds.append(F.col(time_col.name).isNull())
+    if "range_checked" in spec.extra:
+        top = F.lit(spec.extra["max_value"])
+        by_name = {c.name: c for c in spec.input_columns}
+        for name in spec.extra["range_checked"]:
+            if name not in fields:
+                continue
+            if fields[name] != by_name[name].dtype:
+                return F.lit(True)
+            conds.append((F.col(name) < 0) | (F.col(name) > top))
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
+def rejects_of(raw: DataFrame, spec: schemas.TableSpec, source_table: str) -> DataFrame:
+    """Quarantine rows of a raw delivery, reading only the row groups that
+    can hold a reject."""
+    return rejected(conform(raw.where(may_be_rejected(raw, spec)), spec), source_table)
+
+
 def conform_events(raw: DataFrame, ingest_time: Column | None = None) -> DataFrame:
     return conform(raw, schemas.EVENTS, ingest_time)
 

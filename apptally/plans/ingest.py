@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apptally import schemas
-from apptally.operators.conform import accepted, conform, rejected
+from apptally.operators.conform import accepted, conform, rejected, rejects_of
 from apptally.operators.rollups import dau_states, event_states
 from apptally.sources.payloads import check_payload_events, payload_records
 from apptally.sources.storage import Store
@@ -44,6 +44,18 @@ def check(source_table: str, raw: DataFrame) -> DataFrame:
     return conform(raw, SPEC_OF[TARGET_OF[source_table]])
 
 
+def rejects(source_table: str, raw: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Quarantine rows of a raw delivery.
+
+    Collector bodies are parsed before any reason is known, so their rejects
+    come from the parsed records; other deliveries are filtered on their raw
+    columns first, so the scan skips row groups that cannot hold a reject.
+    """
+    if source_table == "event_payloads":
+        return rejected(checked if checked is not None else check(source_table, raw), source_table)
+    return rejects_of(raw, SPEC_OF[TARGET_OF[source_table]], source_table)
+
+
 ROLLUP_BUILDERS = {"dau_agg": dau_states, "event_daily_agg": event_states}
 
 
@@ -73,15 +85,23 @@ def store_rollups(store: Store, events: DataFrame, batch_id: str, tables=schemas
     run_writes(rollup_writes(store, events, batch_id, tables))
 
 
-def store_checked(store: Store, source_table: str, checked: DataFrame, batch_id: str, with_rollups: bool = True) -> None:
-    """Write the accepted rows, their rollups (events) and the rejects."""
+def store_checked(
+    store: Store,
+    source_table: str,
+    checked: DataFrame,
+    batch_id: str,
+    with_rollups: bool = True,
+    rejects_df: DataFrame | None = None,
+) -> None:
+    """Write the accepted rows, their rollups (events) and the rejects
+    (``rejects_df``, or the rejected rows of ``checked``)."""
     target = TARGET_OF[source_table]
     spec = SPEC_OF[target]
     rows = accepted(checked, spec, keep_flags=True)
     table_rows = rows.drop("arrived_late") if "arrived_late" in rows.columns else rows
     writes = [
         lambda: store.write(target, table_rows, batch_id),
-        lambda: store.write("quarantine", rejected(checked, source_table), batch_id),
+        lambda: store.write("quarantine", rejects_df if rejects_df is not None else rejected(checked, source_table), batch_id),
     ]
     if target == "events" and with_rollups:
         writes += rollup_writes(store, rows, batch_id)
@@ -99,7 +119,7 @@ def ingest(store: Store, source_table: str, raw: DataFrame, batch_id: str, with_
     if source_table == "event_payloads":
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store_checked(store, source_table, checked, batch_id, with_rollups)
+        store_checked(store, source_table, checked, batch_id, with_rollups, rejects(source_table, raw, checked))
     finally:
         if source_table == "event_payloads":
             checked.unpersist()
@@ -168,6 +188,6 @@ def quarantined(raw: dict[str, DataFrame]) -> DataFrame:
     for source in schemas.RAW_TABLES:
         if source not in raw:
             continue
-        rej = rejected(check(source, raw[source]), source)
+        rej = rejects(source, raw[source])
         out = rej if out is None else out.unionByName(rej)
     return out

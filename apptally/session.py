@@ -30,15 +30,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in a local test
-    session, a fresh local folder is made and registered.
+    checkpoint directory). Only a local-mode session without either, as in
+    a test, gets a fresh local folder; on a cluster a machine-local folder
+    would be invisible to the other executors, so the setting is required.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     named = spark.conf.get("spark.checkpoint.dir", None)
     if named:
-        return named.rstrip("/")
+        spark.sparkContext.setCheckpointDir(named)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError(f"set spark.checkpoint.dir to a folder every executor can reach (master {master})")
     local = tempfile.mkdtemp(prefix="apptally-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -99,3 +99,27 @@ def test_error_bursts_needs_minimum_count(spark):
     rows += [("app", "X", "", start + dt.timedelta(hours=50, minutes=i)) for i in range(4)]
     assert reports.error_bursts(_errors(spark, rows)).count() == 0
     assert reports.error_bursts(_errors(spark, rows), min_errors=4).count() == 1
+
+
+def _text_row(r):
+    return tuple("" if v is None else str(v) for v in r)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("source", ["app_events", "session_versions", "page_views", "app_errors"])
+def test_prefiltered_rejects_equal_full_check(spark, scale, source):
+    from apptally.operators.conform import rejected
+    from apptally.sources.raw import read_raw
+
+    raw = read_raw(spark, os.path.join(data_dir(), scale), source)
+    full = rejected(ing.check(source, raw), source)
+    fast = ing.rejects(source, raw)
+    assert sorted(map(_text_row, fast.collect())) == sorted(map(_text_row, full.collect()))
+
+
+def test_prefilter_keeps_rows_whose_time_needs_a_cast(spark):
+    from apptally.operators.conform import may_be_rejected
+
+    raw = spark.createDataFrame([("a", "2025-01-01 00:00:00"), ("b", "not a time")], "app_id string, event_time string")
+    assert raw.where(may_be_rejected(raw, schemas.EVENTS)).count() == 2
+    assert ing.rejects("app_events", raw).count() == 1

@@ -43,21 +43,34 @@ def expired(spec: schemas.TableSpec, as_of: dt.datetime):
     return plus_years(spec.time_column, spec.lifetime_years) <= _ts_lit(as_of)
 
 
+def last_expiring_month(as_of: dt.datetime, years: int) -> int:
+    """The latest month (YYYYMM) that can hold a row expired at ``as_of``.
+
+    A row of a later month is at or after the first of the next month, and
+    that instant plus whole years is still a first of a month after as_of.
+    """
+    ts = _utc(as_of).astimezone(dt.timezone.utc)
+    return (ts.year - years) * 100 + ts.month
+
+
 def expire(store: Store, table: str, as_of: dt.datetime) -> dict:
     """Remove expired rows of one table; returns row counts before/after.
 
-    Rollups have no lifetime and are never touched. Months without an
-    expired row are not rewritten; months left empty are dropped.
+    Rollups have no lifetime and are never touched. Only months up to the
+    last one that can hold an expired row are scanned for expired rows
+    (later months are pruned by partition, not read); months without one
+    are not rewritten, and months left empty are dropped. The total row
+    count reads no column.
     """
     spec = schemas.STORED[table]
     df = store.read(table)
+    before = df.count()
     if spec.lifetime_years is None:
-        n = df.count()
-        return {"table_name": table, "rows_before": n, "rows_removed": 0, "rows_after": n}
-    per_month = df.groupBy("ym").agg(F.count(F.lit(1)).alias("rows"), F.count_if(expired(spec, as_of)).alias("gone")).collect()
-    before = sum(r["rows"] for r in per_month)
+        return {"table_name": table, "rows_before": before, "rows_removed": 0, "rows_after": before}
+    candidates = df.where(F.col("ym") <= last_expiring_month(as_of, spec.lifetime_years))
+    per_month = candidates.groupBy("ym").agg(F.count_if(expired(spec, as_of)).alias("gone")).where(F.col("gone") > 0).collect()
     removed = sum(r["gone"] for r in per_month)
-    months = [r["ym"] for r in per_month if r["gone"] > 0]
+    months = [r["ym"] for r in per_month]
     if months:
         with store.writer_lock(table):
             seen = store.batch_listing(table, months)

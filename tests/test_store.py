@@ -219,3 +219,31 @@ def test_schemas_have_the_documented_widths():
     assert len(schemas.SESSIONS.names) == 26
     assert len(schemas.PAGE_VIEWS.names) == 17
     assert len(schemas.ERRORS.names) == 18
+
+
+def test_last_expiring_month_bounds_every_expired_row():
+    assert mt.last_expiring_month(T(2025, 10, 16, tzinfo=UTC), 2) == 202310
+    # 29 Feb plus one year is 28 Feb, so February of the leap year can still expire.
+    assert mt.last_expiring_month(T(2025, 2, 28, 13, tzinfo=UTC), 1) == 202402
+    # A non-UTC as_of is placed in its UTC month first.
+    plus2 = dt.timezone(dt.timedelta(hours=2))
+    assert mt.last_expiring_month(T(2025, 11, 1, 1, tzinfo=plus2), 2) == 202310
+
+
+@pytest.mark.parametrize("as_of", [T(2024, 1, 1, tzinfo=UTC), T(2025, 9, 30, 23, 59, tzinfo=UTC), T(2027, 3, 1, tzinfo=UTC)])
+def test_expiry_removes_exactly_the_expired_rows(spark, raw_events, as_of):
+    store = new_store(spark)
+    ing.ingest(store, "app_events", raw_events, "b1", with_rollups=False)
+    rows = store.rows("events").select("event_time").collect()
+    cutoff = as_of.replace(tzinfo=None)
+    gone = sum(1 for r in rows if _plus_years(r.event_time, 2) <= cutoff)
+    out = mt.expire(store, "events", as_of)
+    assert (out["rows_before"], out["rows_removed"], out["rows_after"]) == (len(rows), gone, len(rows) - gone)
+    assert store.rows("events").count() == len(rows) - gone
+
+
+def _plus_years(t, n):
+    try:
+        return t.replace(year=t.year + n)
+    except ValueError:
+        return t.replace(year=t.year + n, day=28)

@@ -93,6 +93,15 @@ def _compacted_content(store: Store, table: str, months: list[int]) -> DataFrame
     return rows.withColumn("batch_id", F.lit(COMPACTED))
 
 
+def uncompacted_months(store: Store, table: str) -> list[int]:
+    """Months holding any batch besides the compacted one (a listing only).
+
+    A month held as the compacted batch alone has one row per key, so it
+    can hold no superseded session version and no partial rollup rows.
+    """
+    return [ym for ym in store.months(table) if store.batches(table, ym) != [COMPACTED]]
+
+
 def compact(store: Store, table: str) -> list[int]:
     """Fold each month's batches into one; returns the months rewritten.
 
@@ -101,14 +110,7 @@ def compact(store: Store, table: str) -> list[int]:
     version of each session. A month already held as one compacted batch is
     left alone, so a second run changes nothing.
     """
-    months = []
-    for ym in store.months(table):
-        batches = store.batches(table, ym)
-        if batches != [COMPACTED]:
-            months.append(ym)
-    if table == "sessions":
-        dup = {r["ym"] for r in superseded_months(store.read("sessions")).collect()}
-        months = sorted(set(months) | dup)
+    months = uncompacted_months(store, table)
     if not months:
         return []
     with store.writer_lock(table):
@@ -150,8 +152,16 @@ def compact_rollups_checked(store: Store, tables=schemas.ROLLUPS) -> DataFrame:
 
 
 def compact_sessions(store: Store) -> list[int]:
-    """Rewrite only months holding superseded session versions."""
-    months = sorted({r["ym"] for r in superseded_months(store.read("sessions")).collect()})
+    """Rewrite only months holding superseded session versions.
+
+    Only months with a batch besides the compacted one are checked, so the
+    search reads the recent appends rather than the whole table.
+    """
+    candidates = uncompacted_months(store, "sessions")
+    if not candidates:
+        return []
+    recent = store.read("sessions").where(F.col("ym").isin(candidates))
+    months = sorted({r["ym"] for r in superseded_months(recent).collect()})
     if not months:
         return []
     with store.writer_lock("sessions"):

@@ -247,3 +247,18 @@ def _plus_years(t, n):
         return t.replace(year=t.year + n)
     except ValueError:
         return t.replace(year=t.year + n, day=28)
+
+
+def test_session_compaction_checks_only_months_with_new_batches(spark, raw_sessions):
+    store = new_store(spark)
+    ing.ingest(store, "session_versions", raw_sessions, "b1")
+    mt.compact_sessions(store)
+    assert mt.uncompacted_months(store, "sessions") == [m for m in store.months("sessions") if store.batches("sessions", m) == ["b1"]]
+    assert mt.compact_sessions(store) == []
+    # Deliver one month's versions again: only that month holds superseded versions.
+    month = sorted(store.months("sessions"))[-1]
+    again = raw_sessions.where(F.year("started_at") * 100 + F.month("started_at") == month)
+    ing.ingest(store, "session_versions", again, "b2")
+    assert month in mt.uncompacted_months(store, "sessions")
+    assert mt.compact_sessions(store) == [month]
+    assert multiset(latest_sessions(store.read("sessions")).drop("ym")) == multiset(latest_sessions(conformed_sessions(raw_sessions)).drop("ym"))

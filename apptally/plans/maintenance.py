@@ -20,7 +20,7 @@ from apptally.operators.quality import compaction_summary, multiset_compare
 from apptally.operators.reports import dau_rollup_report, event_rollup_report
 from apptally.operators.rollups import dau_states, event_states, merge_partials
 from apptally.operators.sessions import latest_sessions, superseded_months, with_month
-from apptally.sources.storage import Store
+from apptally.sources.storage import TARGET_FILE_BYTES, Store
 
 COMPACTED = "compacted"
 
@@ -102,9 +102,11 @@ def uncompacted_months(store: Store, table: str) -> list[int]:
     return [ym for ym in store.months(table) if store.batches(table, ym) != [COMPACTED]]
 
 
-def compact(store: Store, table: str) -> list[int]:
+def compact(store: Store, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> list[int]:
     """Fold each month's batches into one; returns the months rewritten.
 
+    Each month is written as about its stored size over
+    ``target_file_bytes`` files, sorted on the table's sort key.
     Raw tables keep every row (files are merged and re-sorted); rollups keep
     one row per key with the union of the states; sessions keep the winning
     version of each session. A month already held as one compacted batch is
@@ -116,7 +118,7 @@ def compact(store: Store, table: str) -> list[int]:
     with store.writer_lock(table):
         seen = store.batch_listing(table, months)
         content = _compacted_content(store, table, months)
-        store.replace_months(table, content, months, seen)
+        store.replace_months(table, content, months, seen, store.files_for(table, months, target_file_bytes))
     return months
 
 

@@ -39,6 +39,17 @@ class FileSystem:
                 return True
         return False
 
+    def list_files(self, path: str) -> list[str]:
+        """Names of the files under ``path``, at any depth (empty if missing)."""
+        p = self._Path(path)
+        if not self._fs.exists(p):
+            return []
+        names = []
+        it = self._fs.listFiles(p, True)
+        while it.hasNext():
+            names.append(str(it.next().getPath().getName()))
+        return sorted(names)
+
     def size_bytes(self, path: str) -> int:
         p = self._Path(path)
         if not self._fs.exists(p):

@@ -32,6 +32,9 @@ from apptally.session import configure
 from apptally.sources.fs import FileSystem
 
 MAX_RECORDS_PER_FILE = 5_000_000
+# Size a rewrite aims for per Parquet file: large enough that a month of a
+# big table is a few thousand files rather than hundreds of thousands.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def _ym_of(d: dt.date) -> int:
@@ -88,12 +91,42 @@ class Store:
         if table == "quarantine":
             out = df.select(*cols, F.lit(batch_id).alias("batch_id"))
             return out.hint("rebalance", "source_table").sortWithinPartitions("source_table", "reason")
+        out = self._with_storage_columns(df, cols, batch_id)
+        return out.hint("rebalance", "ym").sortWithinPartitions("ym", "batch_id", *spec.sort_key)
+
+    @staticmethod
+    def _with_storage_columns(df: DataFrame, cols: list, batch_id: str | None) -> DataFrame:
         if "ym" in df.columns and batch_id is None:
-            cols += [F.col("ym").cast("int").alias("ym"), F.col("batch_id")]
+            cols = cols + [F.col("ym").cast("int").alias("ym"), F.col("batch_id")]
         else:
-            cols += [year_month("date").alias("ym"), F.lit(batch_id).alias("batch_id")]
-        out = df.select(*cols)
-        return out.hint("rebalance", "ym").sortWithinPartitions("ym", "batch_id", *spec.sort_key)
+            cols = cols + [year_month("date").alias("ym"), F.lit(batch_id).alias("batch_id")]
+        return df.select(*cols)
+
+    def files_for(self, table: str, months: list[int], target_bytes: int = TARGET_FILE_BYTES) -> dict[int, int]:
+        """Planned files per month for a rewrite: the month's stored bytes
+        over the target file size, at least one. The rewrite of a month is
+        never larger than what it replaces plus new batches, so this is an
+        upper bound read from file metadata alone."""
+        out = {}
+        for m in months:
+            size = self.fs.size_bytes(f"{self.path(table)}/ym={m}")
+            out[int(m)] = max(1, -(-size // target_bytes))
+        return out
+
+    def _laid_out(self, table: str, df: DataFrame, files_per_month: dict[int, int]) -> DataFrame:
+        """Rows of each month spread over its planned number of files.
+
+        Rows go to (month, bucket) with the bucket a hash of the sort key
+        modulo the month's file count, so a hot app or session still spreads
+        over the month's files; each file is then sorted on the sort key.
+        """
+        spec = schemas.STORED[table]
+        cols = [F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns]
+        out = self._with_storage_columns(df, cols, None)
+        counts = F.create_map(*[x for m, k in sorted(files_per_month.items()) for x in (F.lit(m), F.lit(k))])
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spec.sort_key]), counts[F.col("ym")].cast("long"))
+        total = max(1, sum(files_per_month.values()))
+        return out.repartition(total, F.col("ym"), bucket).sortWithinPartitions("ym", "batch_id", *spec.sort_key)
 
     def write(self, table: str, df: DataFrame, batch_id: str) -> None:
         """Append ``df`` as batch ``batch_id``; writing a batch again replaces it."""
@@ -157,7 +190,14 @@ class Store:
         """The committed batches of each month, as seen now."""
         return {m: set(self.batches(table, m)) for m in (months if months is not None else self.months(table))}
 
-    def replace_months(self, table: str, df: DataFrame, months: list[int], read_batches: dict[int, set[str]] | None = None) -> None:
+    def replace_months(
+        self,
+        table: str,
+        df: DataFrame,
+        months: list[int],
+        read_batches: dict[int, set[str]] | None = None,
+        files_per_month: dict[int, int] | None = None,
+    ) -> None:
         """Swap in new content for whole months.
 
         ``df`` holds the complete new rows of ``months`` (with ``ym`` and
@@ -166,15 +206,18 @@ class Store:
         the table as it was. ``read_batches`` names the batches ``df`` was
         built from; a batch committed into one of the months after that is
         carried over into the new month unchanged rather than set aside.
+        ``files_per_month`` (see :meth:`files_for`) fixes how many files
+        each month is written as; without it adaptive execution decides.
         """
         if not months:
             return
         token = uuid.uuid4().hex[:12]
         staging = f"{self.path(table)}/_staging/{token}"
         wanted = sorted(set(int(m) for m in months))
+        rows = df.where(F.col("ym").isin(wanted))
+        laid = self._laid_out(table, rows, files_per_month) if files_per_month else self._prepared(table, rows, None)
         (
-            self._prepared(table, df.where(F.col("ym").isin(wanted)), None)
-            .write.mode("errorifexists")
+            laid.write.mode("errorifexists")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .parquet(staging)

@@ -262,3 +262,28 @@ def test_session_compaction_checks_only_months_with_new_batches(spark, raw_sessi
     assert month in mt.uncompacted_months(store, "sessions")
     assert mt.compact_sessions(store) == [month]
     assert multiset(latest_sessions(store.read("sessions")).drop("ym")) == multiset(latest_sessions(conformed_sessions(raw_sessions)).drop("ym"))
+
+
+def _data_files(store, table, ym):
+    return [n for n in store.fs.list_files(f"{store.path(table)}/ym={ym}") if n.endswith(".parquet")]
+
+
+def test_compaction_writes_the_planned_files_per_month(spark, raw_events):
+    store = new_store(spark)
+    for i, part in enumerate(raw_events.randomSplit([1.0] * 4, seed=3)):
+        ing.ingest(store, "app_events", part, f"b{i}", with_rollups=False)
+    before = multiset(store.rows("events"))
+    target = 32 * 1024
+    plan = store.files_for("events", store.months("events"), target)
+    mt.compact(store, "events", target_file_bytes=target)
+    assert multiset(store.rows("events")) == before
+    counts = {m: len(_data_files(store, "events", m)) for m in store.months("events")}
+    assert all(1 <= counts[m] <= plan[m] for m in counts)
+    assert any(counts[m] > 1 for m in counts)
+    assert all(store.batches("events", m) == [mt.COMPACTED] for m in counts)
+    # At the normal target these months are one file each.
+    again = new_store(spark)
+    for i, part in enumerate(raw_events.randomSplit([1.0] * 4, seed=3)):
+        ing.ingest(again, "app_events", part, f"b{i}", with_rollups=False)
+    mt.compact(again, "events")
+    assert all(len(_data_files(again, "events", m)) == 1 for m in again.months("events"))

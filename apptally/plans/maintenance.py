@@ -75,7 +75,7 @@ def expire(store: Store, table: str, as_of: dt.datetime) -> dict:
         with store.writer_lock(table):
             seen = store.batch_listing(table, months)
             survivors = store.read(table).where(F.col("ym").isin(months) & ~expired(spec, as_of))
-            store.replace_months(table, survivors, months, seen)
+            store.replace_months(table, survivors, months, seen, store.files_for(table, months))
     store.note(table, "expired_as_of", _utc(as_of).isoformat())
     return {"table_name": table, "rows_before": before, "rows_removed": removed, "rows_after": before - removed}
 
@@ -169,7 +169,7 @@ def compact_sessions(store: Store) -> list[int]:
     with store.writer_lock("sessions"):
         seen = store.batch_listing("sessions", months)
         content = latest_sessions(store.read("sessions").where(F.col("ym").isin(months))).withColumn("batch_id", F.lit(COMPACTED))
-        store.replace_months("sessions", content, months, seen)
+        store.replace_months("sessions", content, months, seen, store.files_for("sessions", months))
     return months
 
 

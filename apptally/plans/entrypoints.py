@@ -386,6 +386,7 @@ def register_report_views(store: Store) -> list[str]:
         "v_acquisition": reports.acquisition(events),
         "v_retention_7d": reports.retention_7d(events),
         "latest_sessions": latest_sessions(store.read("sessions")),
+        "v_error_bursts": reports.error_bursts(store.rows("errors")),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

@@ -123,3 +123,13 @@ def test_prefilter_keeps_rows_whose_time_needs_a_cast(spark):
     raw = spark.createDataFrame([("a", "2025-01-01 00:00:00"), ("b", "not a time")], "app_id string, event_time string")
     assert raw.where(may_be_rejected(raw, schemas.EVENTS)).count() == 2
     assert ing.rejects("app_events", raw).count() == 1
+
+
+def test_error_bursts_view_for_sql(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="apptally-test-"))
+    raw_dir = os.path.join(data_dir(), "sf0.01")
+    ing.ingest(store, "app_errors", read_all_raw(spark, raw_dir, ("app_errors",))["app_errors"], "e1")
+    assert "v_error_bursts" in ep.register_report_views(store)
+    via_sql = spark.sql("SELECT app_id, error_type, hour, errors FROM v_error_bursts").collect()
+    direct = reports.error_bursts(store.rows("errors")).select("app_id", "error_type", "hour", "errors").collect()
+    assert via_sql and sorted(via_sql) == sorted(direct)

@@ -33,6 +33,8 @@ COUNTERS = 1 << 20
 _CHUNK = 1 << 14
 #: Shingle lists estimated to be longer than 2 to this power skip the test for a second member.
 LONG_LIST = 12
+#: A set's signature has a bit for each 2048th of the hash range that holds any of its shingles.
+_BITS = 2048
 _SEED = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -41,28 +43,35 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ _SEED).sum(keepdims=True)).view(np.int64)[0])
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    bits = np.zeros(_BITS, bool)
+    bits[(shingles >> np.uint64(53)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], words: int, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
     """A row for each document, then the task's shingle counters in chunks."""
-    schema = pa.schema([("id", kind), ("n", pa.int64()), ("node", pa.int64()), ("chunk", pa.int32()), ("counts", pa.binary())])
+    schema = pa.schema([("id", kind), ("n", pa.int64()), ("node", pa.int64()), ("bits", pa.list_(pa.int64())), ("chunk", pa.int32()), ("counts", pa.binary())])
     counts, waiting, size = np.zeros(COUNTERS, np.uint32), [], 0
     for batch in batches:
-        n, nodes = [], []
+        n, nodes, bits = [], [], []
         for _, s in shingle_sets(batch.column(1), words):
             n.append(len(s))
             nodes.append(_node(s) if len(s) else None)
+            bits.append(_signature(s))
             waiting.append(s % np.uint64(COUNTERS))
             size += len(s)
             if size > COUNTERS:
                 counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
                 waiting, size = [], 0
         none = pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), *none], schema=schema)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bits, pa.list_(pa.int64())), *none], schema=schema)
     if waiting:
         counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
     for k in range(COUNTERS // _CHUNK):
         part = counts[k * _CHUNK : (k + 1) * _CHUNK]
         if part.any():
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int64())), pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], schema=schema)
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +120,20 @@ def _may_link(n: Column, at: Column, other_n: Column, other_at: Column, percent:
 
 
 def _links(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of nodes whose full sets are similar enough."""
+    """Those of the pairs (a, b) of nodes whose full sets are similar enough.
+
+    Each bit in which two signatures differ is a shingle that only one set has,
+    so most pairs are ruled out before any full set is read.
+    """
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    both = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    signed = profiles.join(both, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    signed = stored(signed, "signatures")
+    bounded = (pairs.join(signed.withColumnsRenamed({"node": "a", "n": "n_a", "bits": "bits_a"}), "a")
+               .join(signed.withColumnsRenamed({"node": "b", "n": "n_b", "bits": "bits_b"}), "b"))
+    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    most = (F.col("n_a") + F.col("n_b") - apart) / 2
+    pairs = stored(bounded.where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"), "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = stored(profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "wanted")
     texts = docs.join(small_side(wanted), "id", "left_semi").select("text")
@@ -140,9 +161,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     from pyspark.sql.pandas.types import to_arrow_type
 
     arrow = to_arrow_type(kind)
-    schema = T.StructType([T.StructField("id", kind), T.StructField("n", T.LongType()), T.StructField("node", T.LongType()), T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
+    schema = T.StructType([T.StructField("id", kind), T.StructField("n", T.LongType()), T.StructField("node", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType())), T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
     passed = stored(docs.mapInArrow(lambda b: _profiles(b, words, arrow), schema), "profiles")
-    profiles = passed.where("chunk is null").select("id", "n", "node")
+    profiles = passed.where("chunk is null").select("id", "n", "node", "bits")
 
     logs = np.zeros(COUNTERS, np.uint8)
     totals = passed.where("chunk is not null").select("chunk", "counts").repartition(8, "chunk").mapInArrow(_totals, "chunk int, logs binary")

@@ -213,7 +213,8 @@ def encode(docs: DataFrame, pieces: Pieces, keep: list[str], text_col: str = "te
 
     rows = docs.select(F.struct(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("number")).alias("row"), text)
     schema = T.StructType([rows.schema["row"]]).add("ids", T.ArrayType(T.IntegerType())).add("other", T.ArrayType(T.LongType()))
-    known = stored(rows.mapInArrow(lambda b: _encoded(b, *sent.value), schema).select("row.*", "ids", "other"), "known")
+    # Not stored: the ids are larger than the texts, and a second pass costs less than the room.
+    known = rows.mapInArrow(lambda b: _encoded(b, *sent.value), schema).select("row.*", "ids", "other")
     other = known.select("number", F.posexplode("other").alias("at", "unit")).join(encoded.select("unit", F.col("ids").alias("own")), "unit")
     found = other.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("at", F.col("own").alias("ids")))).alias("found"))
     joined = known.select("kept", "ids", "number").join(found, "number", "left").select("kept", "ids", "found")

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +29,9 @@ from apptally.llm.components import components
 from apptally.llm.tables import documents, small_side, stored
 from apptally.llm.wordhash import mix, shingle_sets
 
-#: Counters that estimate in how many documents a shingle occurs: 1 MB when sent out.
-COUNTERS = 1 << 20
-_CHUNK = 1 << 14
+#: Counters that estimate in how many documents a shingle occurs: 4 MB when sent out.
+COUNTERS = 1 << 22
+_CHUNK = 1 << 16
 #: Shingle lists estimated to be longer than 2 to this power skip the test for a second member.
 LONG_LIST = 12
 #: A set's signature has a bit for each 2048th of the hash range that holds any of its shingles.
@@ -71,7 +72,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int, kind: pa.DataType)
     for k in range(COUNTERS // _CHUNK):
         part = counts[k * _CHUNK : (k + 1) * _CHUNK]
         if part.any():
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int64())), pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int64())), pa.array([k], pa.int32()), pa.array([zstandard.compress(part.tobytes(), 1)], pa.binary())], schema=schema)
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +80,7 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            totals[k] = totals.get(k, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+            totals[k] = totals.get(k, 0) + np.frombuffer(zstandard.decompress(counts), np.uint32).astype(np.uint64)
     if totals:
         logs = [np.log2(np.maximum(v, 1)).astype(np.uint8).tobytes() for v in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(logs, pa.binary())], names=["chunk", "logs"])

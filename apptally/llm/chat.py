@@ -103,8 +103,8 @@ def format_chats(turns: DataFrame, lines: bytes, learn: str = "assistant") -> Da
     """One row per conversation: conv_id, token ids, and a mask over them that marks the texts to learn.
 
     `turns` has conv_id, turn, role and text; other columns are ignored. Turns
-    are ordered by number, missing numbers first, equal numbers by role and
-    text; repeated rows are turns of their own. Null roles and texts are empty,
+    are ordered by number, missing numbers first, equal numbers by role,
+    then by the hash of their text; repeated rows are turns of their own. Null roles and texts are empty,
     and rows without conv_id form one conversation. Encoding happens before the
     shuffle; a conversation is then joined from its sorted turns.
     """

@@ -116,7 +116,7 @@ def _shape(word: str) -> str:
 def _features(shapes: list[str], i: int) -> list[str]:
     before, after = shapes[i - 1] if i else "", shapes[i + 1] if i + 1 < len(shapes) else ""
     signs = re.sub(r"[xXdD]", "", shapes[i])
-    return [f"s:{shapes[i]}", f"signs:{signs}", f"digits:{min(shapes[i].count('d') + 5 * shapes[i].count('D'), 12)}", f"b:{before}", f"a:{after}", f"at:{'@' in signs[1:]}"]
+    return [f"run:{min(len(shapes), 6)}:{shapes[i]}", f"s:{shapes[i]}", f"signs:{signs}", f"digits:{min(shapes[i].count('d') + 5 * shapes[i].count('D'), 12)}", f"b:{before}", f"a:{after}", f"at:{'@' in signs[1:]}"]
 
 
 @dataclass

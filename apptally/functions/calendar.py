@@ -63,14 +63,7 @@ def month_start(d: Column | str) -> Column:
 
 
 def plus_years(ts: Column | str, years: int) -> Column:
-    """Add calendar years to the row's own time (29 Feb + 1 year = 28 Feb)."""
-    return _col(ts) + F.make_ym_interval(F.lit(years), F.lit(0))
-
-
-def day_start_utc(d: Column | str) -> Column:
-    """The instant 00:00 UTC of a date."""
-    return F.timestamp_micros(F.unix_date(_col(d)).cast("long") * F.lit(_MICROS_PER_DAY))
-
-
-def month_of(ym: int) -> tuple[int, int]:
-    return ym // 100, ym % 100
+    """Add calendar years to the UTC date of an instant (29 Feb + 1 year = 28 Feb), keeping its time of day."""
+    date = F.add_months(utc_date(ts), 12 * years)
+    time = F.pmod(F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY))
+    return F.timestamp_micros(F.unix_date(date).cast("long") * F.lit(_MICROS_PER_DAY) + time)

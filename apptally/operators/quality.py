@@ -26,7 +26,7 @@ def duplicate_events_report(delivered: DataFrame) -> DataFrame:
         utc_date("event_time").alias("_date"),
         F.coalesce(F.col("app_id"), F.lit("")).alias("_app"),
     )
-    whole = rows.groupBy("_date", "_app", *input_cols).agg(F.count(F.lit(1)).alias("copies"))
+    whole = rows.groupBy("_date", "_app", "event_id", row_digest(input_cols).alias("_digest")).agg(F.count(F.lit(1)).alias("copies"))
     by_id = whole.groupBy("_date", "_app", "event_id").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
@@ -72,12 +72,12 @@ def quarantine_report(quarantined: DataFrame) -> DataFrame:
 def quarantine_samples(quarantined: DataFrame) -> DataFrame:
     """Per source table and reason: rejected records and one example.
 
-    The example is the least record in string order, with its payload id,
+    The example is the least record in string order, one without text last, with its payload id,
     so the same delivery gives the same example at any partitioning and on
     any retry. Both aggregates are partial on the map side, so a reason
     holding most of the rejects is reduced per task before the shuffle.
     """
-    sample = F.min(F.struct(F.col("record"), F.col("payload_id"))).alias("_sample")
+    sample = F.min(F.struct(F.col("record").isNull().alias("_none"), F.col("record"), F.col("payload_id"))).alias("_sample")
     return quarantined.groupBy("source_table", "reason").agg(F.count(F.lit(1)).alias("rejected"), sample).select(
         "source_table",
         "reason",
@@ -143,6 +143,11 @@ def compaction_summary(
     ).select(F.lit(table).alias("table_name"), "ym", "rows_before", "rows_after", "same_values")
 
 
+def row_digest(columns: list[str]):
+    """A hash of whole rows. Nulls count as flags of their own, so NULL and '' differ and columns cannot trade places."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+
+
 def _measure(m: str):
     return F.coalesce(F.sum(F.when(F.col("m") == m, F.col("n"))), F.lit(0)).cast("long")
 
@@ -153,12 +158,12 @@ def _zero_if_null(c: str):
 
 def multiset_compare(left: DataFrame, right: DataFrame, name: str, left_label: str, right_label: str) -> DataFrame:
     """One row: row counts of both sides and whether they hold the same rows
-    as multisets. One shuffle over all columns; nothing reaches the driver."""
-    cols = list(left.columns)
-    tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    as multisets. Only row digests are shuffled; nothing reaches the driver."""
+    digest = row_digest(left.columns).alias("_digest")
+    tagged = left.select(digest, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(digest, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    grouped = tagged.groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    grouped = tagged.groupBy("_digest").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     summary = grouped.agg(
         F.coalesce(F.sum("_l"), F.lit(0)).cast("long").alias(left_label),
         F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias(right_label),

@@ -209,13 +209,13 @@ def retention_7d(events: DataFrame) -> DataFrame:
     """Seven-day retention per first-seen cohort and app.
 
     A user is retained when any of their days in the app falls 1 to 7 days
-    after their first date. One aggregation per user gathers the first date
-    and the set of distinct active days (bounded by the calendar, not by the
-    number of events); a second one counts per cohort. This equals joining
+    after their first date. Events are first reduced to user-days; one
+    aggregation per user then gathers the first date and the set of active
+    days (bounded by the calendar), and a last one counts per cohort. This equals joining
     ``first_seen`` back to the events, without the join.
     """
     per_user = (
-        events.where(F.col("user_id") != "")
+        user_days(events)
         .groupBy("user_id", "app_id")
         .agg(F.min("date").alias("first_date"), F.collect_set("date").alias("days"))
         .select(
@@ -313,18 +313,19 @@ def error_versions(errors: DataFrame) -> DataFrame:
 # this many standard deviations of a Poisson count above the usual rate.
 BURST_MIN_ERRORS = 5
 BURST_SIGMA = 3.0
+# Days before an hour that give its usual rate.
+BURST_DAYS = 28
 
 
 def error_bursts(errors: DataFrame, min_errors: int = BURST_MIN_ERRORS, sigma: float = BURST_SIGMA) -> DataFrame:
     """Hours in which one app's errors of one type far exceed their usual rate.
 
     Errors are counted per app, error type and UTC hour. The usual rate of an
-    hour is that type's count over every other hour from its first to its
-    last error hour (hours without errors count as zero), so a burst does
-    not raise its own baseline. An hour is a burst when it holds at least
-    ``min_errors`` errors and lies ``sigma`` Poisson standard deviations
-    (at least 1) above the usual rate; a type seen in one hour only has no
-    baseline and is never flagged.
+    hour is that type's count over the ``BURST_DAYS`` days before it, from its
+    first error hour in them on (hours without errors count as zero). An hour
+    is a burst when it holds at least ``min_errors`` errors and lies ``sigma``
+    Poisson standard deviations (at least 1) above the usual rate; an hour
+    without errors in the days before it has no baseline and is never flagged.
 
     The hourly counts are partial aggregates before their shuffle, so a hot
     app or type is reduced map-side. The per-type totals are a window over
@@ -335,11 +336,11 @@ def error_bursts(errors: DataFrame, min_errors: int = BURST_MIN_ERRORS, sigma: f
         F.count(F.lit(1)).alias("errors"),
         F.count_distinct(F.when(F.col("session_id") != "", F.col("session_id"))).alias("sessions"),
     )
-    per_type = Window.partitionBy("app_id", "error_type")
-    span = (F.unix_micros(F.max("hour").over(per_type)) - F.unix_micros(F.min("hour").over(per_type))) / F.lit(3_600_000_000) + 1
-    typed = hourly.select("*", F.sum("errors").over(per_type).alias("_total"), span.cast("long").alias("_span"))
-    usual = (F.col("_total") - F.col("errors")).cast("double") / (F.col("_span") - 1)
-    scored = typed.where(F.col("_span") > 1).withColumn("usual_per_hour", usual)
+    number = F.unix_micros("hour") / F.lit(3_600_000_000)
+    before = Window.partitionBy("app_id", "error_type").orderBy("_hour").rangeBetween(-24 * BURST_DAYS, -1)
+    numbered = hourly.withColumn("_hour", number.cast("long"))
+    usual = F.sum("errors").over(before).cast("double") / (F.col("_hour") - F.min("_hour").over(before))
+    scored = numbered.withColumn("usual_per_hour", usual).where(F.col("usual_per_hour").isNotNull())
     excess = (F.col("errors") - F.col("usual_per_hour")) / F.sqrt(F.greatest(F.col("usual_per_hour"), F.lit(1.0)))
     return (
         scored.withColumn("excess_sigma", excess)
@@ -373,6 +374,3 @@ def conversion_by_campaign(latest: DataFrame) -> DataFrame:
         .withColumn("conversion_rate", percent_2dp(F.col("conversions"), F.col("sessions")))
     )
 
-
-def month_of_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("ym", year_month("date"))

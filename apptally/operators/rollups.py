@@ -49,11 +49,3 @@ def merge_partials(states: DataFrame, table: str, lg: int = LG_NOM_ENTRIES) -> D
     aggs = [merge_states(s, lg).alias(s) for s in spec.extra["sketches"]]
     aggs += [F.sum(c).cast("long").alias(c) for c in spec.extra["sums"]]
     return states.groupBy(*keys).agg(*aggs).select(*spec.names)
-
-
-def merge_dau(states: DataFrame, lg: int = LG_NOM_ENTRIES) -> DataFrame:
-    return merge_partials(states, "dau_agg", lg)
-
-
-def merge_event_daily(states: DataFrame, lg: int = LG_NOM_ENTRIES) -> DataFrame:
-    return merge_partials(states, "event_daily_agg", lg)

@@ -393,6 +393,12 @@ def register_report_views(store: Store) -> list[str]:
     return names + list(views)
 
 
+def sql(store: Store, text: str) -> DataFrame:
+    """Run SQL over the tables and views as they are now: the views are registered anew before each query."""
+    register_report_views(store)
+    return store.spark.sql(text)
+
+
 # An analyst question over several registered tables and views: per app,
 # stored events, distinct sessions that emitted events, latest sessions,
 # page views and errors.
@@ -417,8 +423,7 @@ FROM a LEFT JOIN e ON a.app_id = e.app_id LEFT JOIN s ON a.app_id = s.app_id
 def adhoc_sql(spark: SparkSession, raw_dir: str, text: str = APP_OVERVIEW_SQL) -> DataFrame:
     """Store the deliveries, register tables and views, run analyst SQL."""
     store = _stored_four(spark, raw_dir, "adhoc_sql")
-    register_report_views(store)
-    return spark.sql(text)
+    return sql(store, text)
 
 
 def sample_events(spark: SparkSession, raw_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:

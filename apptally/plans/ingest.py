@@ -97,6 +97,7 @@ def store_checked(
     (``rejects_df``, or the rejected rows of ``checked``)."""
     target = TARGET_OF[source_table]
     spec = SPEC_OF[target]
+    store.refuse_folded([target, *(schemas.ROLLUPS if target == "events" and with_rollups else ())], batch_id)
     rows = accepted(checked, spec, keep_flags=True)
     table_rows = rows.drop("arrived_late") if "arrived_late" in rows.columns else rows
     writes = [

@@ -10,6 +10,7 @@ in whole. Untouched months are never read or written.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,17 +75,20 @@ def expire(store: Store, table: str, as_of: dt.datetime) -> dict:
     if months:
         with store.writer_lock(table):
             seen = store.batch_listing(table, months)
-            survivors = store.read(table).where(F.col("ym").isin(months) & ~expired(spec, as_of))
+            survivors = store.read_batches(table, seen).where(~expired(spec, as_of))
             store.replace_months(table, survivors, months, seen, store.files_for(table, months))
-    store.note(table, "expired_as_of", _utc(as_of).isoformat())
+    # The latest date ever used decides which rollups can still be rebuilt.
+    known = store.notes(table).get("expired_as_of")
+    latest = max(_utc(as_of), dt.datetime.fromisoformat(known)) if known else _utc(as_of)
+    store.note(table, "expired_as_of", latest.isoformat())
     return {"table_name": table, "rows_before": before, "rows_removed": removed, "rows_after": before - removed}
 
 
 # -- compaction -------------------------------------------------------------------
 
 
-def _compacted_content(store: Store, table: str, months: list[int]) -> DataFrame:
-    rows = store.read(table).where(F.col("ym").isin(months))
+def _compacted_content(store: Store, table: str, seen: dict[int, set[str]]) -> DataFrame:
+    rows = store.read_batches(table, seen)
     if table in schemas.ROLLUPS:
         merged = merge_partials(rows.drop("batch_id"), table)
         return merged.withColumn("ym", F.year("date") * 100 + F.month("date")).withColumn("batch_id", F.lit(COMPACTED))
@@ -94,12 +98,12 @@ def _compacted_content(store: Store, table: str, months: list[int]) -> DataFrame
 
 
 def uncompacted_months(store: Store, table: str) -> list[int]:
-    """Months holding any batch besides the compacted one (a listing only).
+    """Months holding any settled batch besides the compacted one (a listing only).
 
     A month held as the compacted batch alone has one row per key, so it
     can hold no superseded session version and no partial rollup rows.
     """
-    return [ym for ym in store.months(table) if store.batches(table, ym) != [COMPACTED]]
+    return [ym for ym, batches in sorted(store.settled_listing(table).items()) if batches - {COMPACTED}]
 
 
 def compact(store: Store, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> list[int]:
@@ -116,8 +120,9 @@ def compact(store: Store, table: str, target_file_bytes: int = TARGET_FILE_BYTES
     if not months:
         return []
     with store.writer_lock(table):
-        seen = store.batch_listing(table, months)
-        content = _compacted_content(store, table, months)
+        seen = store.settled_listing(table, months)
+        content = _compacted_content(store, table, seen)
+        store.note_folded(table, seen, COMPACTED)
         store.replace_months(table, content, months, seen, store.files_for(table, months, target_file_bytes))
     return months
 
@@ -167,8 +172,9 @@ def compact_sessions(store: Store) -> list[int]:
     if not months:
         return []
     with store.writer_lock("sessions"):
-        seen = store.batch_listing("sessions", months)
-        content = latest_sessions(store.read("sessions").where(F.col("ym").isin(months))).withColumn("batch_id", F.lit(COMPACTED))
+        seen = store.settled_listing("sessions", months)
+        content = latest_sessions(store.read_batches("sessions", seen)).withColumn("batch_id", F.lit(COMPACTED))
+        store.note_folded("sessions", seen, COMPACTED)
         store.replace_months("sessions", content, months, seen, store.files_for("sessions", months))
     return months
 
@@ -185,8 +191,9 @@ def upsert_sessions(store: Store, versions: DataFrame) -> list[int]:
     if not months:
         return []
     with store.writer_lock("sessions"):
-        seen = store.batch_listing("sessions", months)
-        current = store.read("sessions").where(F.col("ym").isin(months)).drop("batch_id")
+        seen = store.settled_listing("sessions", months)
+        current = store.read_batches("sessions", seen).drop("batch_id")
+        store.note_folded("sessions", seen, COMPACTED)
         merged = latest_sessions(current.unionByName(batch.select(*current.columns)))
         store.replace_months("sessions", merged.withColumn("batch_id", F.lit(COMPACTED)), months, seen)
     return months
@@ -230,9 +237,11 @@ def snapshot_name(as_of: dt.datetime) -> str:
 def snapshot(store: Store, dest_root: str, as_of: dt.datetime, tables=schemas.DATA_TABLES) -> str:
     """Copy the tables into ``<dest_root>/<as_of>/``, gzip-compressed.
 
-    An existing snapshot is never overwritten.
+    An existing snapshot is never overwritten, and one gets its final name
+    only when it is complete.
     """
-    path = f"{dest_root.rstrip('/')}/{snapshot_name(as_of)}"
+    root = dest_root.rstrip("/")
+    path, partial = f"{root}/{snapshot_name(as_of)}", f"{root}/_partial-{uuid.uuid4().hex[:12]}"
     if store.fs.exists(path):
         raise FileExistsError(f"snapshot {path} already exists")
     for t in tables:
@@ -241,8 +250,9 @@ def snapshot(store: Store, dest_root: str, as_of: dt.datetime, tables=schemas.DA
             .write.mode("errorifexists")
             .option("compression", "gzip")
             .partitionBy(*schemas.PARTITION_COLUMNS)
-            .parquet(f"{path}/{t}")
+            .parquet(f"{partial}/{t}")
         )
+    store.fs.rename(partial, path)
     return path
 
 

@@ -12,17 +12,12 @@ hourly AS (
            count(DISTINCT session_id) FILTER (WHERE session_id <> '') AS sessions
     FROM er GROUP BY app_id, error_type, hour
 ),
-typed AS (
-    SELECT *,
-           sum(errors) OVER w AS type_errors,
-           CAST(date_diff('hour', min(hour) OVER w, max(hour) OVER w) AS BIGINT) + 1 AS span_hours
-    FROM hourly
-    WINDOW w AS (PARTITION BY app_id, error_type)
-),
 scored AS (
     SELECT *,
-           CAST(type_errors - errors AS DOUBLE) / (span_hours - 1) AS usual_per_hour
-    FROM typed WHERE span_hours > 1
+           CAST(sum(errors) OVER w AS DOUBLE) / date_diff('hour', min(hour) OVER w, hour) AS usual_per_hour
+    FROM hourly
+    WINDOW w AS (PARTITION BY app_id, error_type ORDER BY hour
+                 RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 HOUR PRECEDING)
 )
 SELECT app_id, error_type, hour,
        CAST(errors AS BIGINT) AS errors,

@@ -254,7 +254,6 @@ DATA_TABLES = ("events", "sessions", "page_views", "errors", "dau_agg", "event_d
 ROLLUPS = ("dau_agg", "event_daily_agg")
 
 # Quarantine reasons, in the order that decides which one a record gets.
-REASONS = ("missing_time", "bad_time", "out_of_range", "malformed")
 
 PAYLOADS_SCHEMA = T.StructType(
     [

@@ -28,17 +28,6 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory())
 
-    def has_files(self, path: str) -> bool:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return False
-        it = self._fs.listFiles(p, True)
-        while it.hasNext():
-            name = it.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return True
-        return False
-
     def list_files(self, path: str) -> list[str]:
         """Names of the files under ``path``, at any depth (empty if missing)."""
         p = self._Path(path)

@@ -8,13 +8,14 @@ A body is split into records with built-in JSON functions only:
   string) is one malformed record;
 * any other body is read line by line, each non-blank line on its own.
 
-"Exactly one value" is tested by parsing ``[`` + text + ``]`` as an array
-and asking for one element: unlike parsing the text itself, this fails on
-trailing content such as a second object or a broken line. A record is kept
-when it is a JSON object; anything else is quarantined as ``malformed``.
+"Exactly one value" is tested by parsing the text and a marker after it as one
+array and asking for two elements, the last being the marker: unlike parsing
+the text itself, this fails on trailing content such as a second object, a
+bracket or a broken line. A record is kept when it is a JSON object; anything
+else, such as a string that holds JSON, is quarantined as ``malformed``.
 
 Fields are matched to event columns by exact name and read as text, then
-converted: ``event_value`` through ``try_cast``, times with two accepted
+converted: ``event_value`` when it is a plain decimal number, times with two accepted
 layouts read as UTC. A record without ``event_time`` is ``missing_time``; one
 whose time cannot be read is ``bad_time``.
 """
@@ -34,13 +35,19 @@ TIME_LAYOUT = r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2}(?:\.\d{1,3})?|T\d{2}:\d{
 _TEXT_FIELDS = T.StructType([T.StructField(c.name, T.StringType(), True) for c in schemas.EVENTS.input_columns])
 
 
+# Standard JSON only.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "<end>"
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _blank(s: Column) -> Column:
     return F.regexp_like(s, F.lit(r"^\s*$"))
 
 
 def _one_value(s: Column) -> Column:
-    wrapped = F.from_json(F.concat(F.lit("["), s, F.lit("]")), "array<string>")
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    wrapped = F.from_json(F.concat(F.lit("["), s, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(wrapped) == 2) & (F.element_at(wrapped, -1) == _END), F.lit(False))
 
 
 def _starts(s: Column, ch: str) -> Column:
@@ -59,9 +66,12 @@ def payload_records(payloads: DataFrame) -> DataFrame:
     whole = _one_value(body)
     is_array = whole & _starts(body, "[")
     is_object = whole & _starts(body, "{")
-    elements = F.transform(
-        F.from_json(body, "array<string>"),
-        lambda e: _item(e, F.coalesce(_starts(e, "{"), F.lit(False))),
+    # The texts of an array's elements, and their types: a string may hold what looks like an object.
+    kinds = F.transform(F.from_json(body, "array<variant>", _STRICT), lambda v: F.schema_of_variant(v))
+    elements = F.zip_with(
+        F.from_json(body, "array<string>", _STRICT),
+        kinds,
+        lambda e, kind: _item(e, F.coalesce(F.startswith(kind, F.lit("OBJECT")), F.lit(False))),
     )
     lines = F.transform(
         F.filter(F.split(body, r"\r?\n"), lambda line: ~_blank(line)),
@@ -94,7 +104,7 @@ def check_payload_events(payloads: DataFrame) -> DataFrame:
     records = payload_records(payloads)
     fields = records.select(
         "payload_id", "payload_received_at", "position", "text", "ok",
-        F.when(F.col("ok"), F.from_json("text", _TEXT_FIELDS)).alias("f"),
+        F.when(F.col("ok"), F.from_json("text", _TEXT_FIELDS, _STRICT)).alias("f"),
     )
     cols = []
     for c in schemas.EVENTS.input_columns:
@@ -104,7 +114,7 @@ def check_payload_events(payloads: DataFrame) -> DataFrame:
         elif c.name == "received_at":
             v = F.coalesce(parse_utc_time(v), F.col("payload_received_at"))
         elif c.dtype != T.StringType():
-            v = v.try_cast(c.dtype)
+            v = F.when(F.regexp_like(v, F.lit(_DECIMAL)), v.try_cast(c.dtype))
         cols.append(v.alias(c.name))
     time_text = F.col("f.event_time")
     hint = (

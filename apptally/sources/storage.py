@@ -21,6 +21,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ from apptally.functions.calendar import year_month
 from apptally.session import configure
 from apptally.sources.fs import FileSystem
 
+# A stream's batch: its name, then ten digits of the epoch.
+_EPOCH = re.compile(r"(.+)-\d{10}")
 MAX_RECORDS_PER_FILE = 5_000_000
 # Size a rewrite aims for per Parquet file: large enough that a month of a
 # big table is a few thousand files rather than hundreds of thousands.
@@ -129,8 +132,15 @@ class Store:
         return out.repartition(total, F.col("ym"), bucket).sortWithinPartitions("ym", "batch_id", *spec.sort_key)
 
     def write(self, table: str, df: DataFrame, batch_id: str) -> None:
-        """Append ``df`` as batch ``batch_id``; writing a batch again replaces it."""
+        """Append ``df`` as batch ``batch_id``; writing a batch again replaces it.
+
+        What the batch stored earlier in partitions that its new rows no
+        longer cover is retired. A batch that a compaction has folded can no
+        longer be told apart, so writing it again is refused.
+        """
         _check_batch_id(batch_id)
+        self.refuse_folded([table], batch_id)
+        before = self._batch_files(table, batch_id)
         (
             self._prepared(table, df, batch_id)
             .write.mode("overwrite")
@@ -139,6 +149,21 @@ class Store:
             .partitionBy(*self._partition_columns(table))
             .parquet(self.path(table))
         )
+        # A partition that was written has new file names.
+        after, token = self._batch_files(table, batch_id) if before else {}, uuid.uuid4().hex[:12]
+        for part, files in before.items():
+            if after.get(part) == files:
+                self.fs.rename(f"{self.path(table)}/{part}", f"{self.path(table)}/_retired/{token}/{part}")
+
+    def refuse_folded(self, tables: list[str], batch_id: str) -> None:
+        for table in tables:
+            if batch_id in self.notes(table).get("folded", []):
+                raise ValueError(f"batch {batch_id} of {table} has been compacted and cannot be replaced")
+
+    def _batch_files(self, table: str, batch_id: str) -> dict[str, list[str]]:
+        """The files of a batch by its partition folders."""
+        parts = [f"{n}/batch_id={batch_id}" for n in self.fs.list_dirs(self.path(table)) if "=" in n]
+        return {p: files for p in parts if (files := self.fs.list_files(f"{self.path(table)}/{p}"))}
 
     # -- reading --------------------------------------------------------------
 
@@ -186,6 +211,32 @@ class Store:
         finally:
             self.fs.remove_own(marker)
 
+    def settled_listing(self, table: str, months: list[int] | None = None) -> dict[int, set[str]]:
+        """The batches of each month that will not be written again.
+
+        A stream's last micro-batch may be replayed until the next one has
+        begun, so the batch with a stream's highest epoch is left out.
+        """
+        every = self.batch_listing(table)
+        last: dict[str, str] = {}
+        for batch in set().union(*every.values()):
+            if m := _EPOCH.fullmatch(batch):
+                last[m[1]] = max(last.get(m[1], ""), batch)
+        return {m: every.get(m, set()) - set(last.values()) for m in (months if months is not None else every)}
+
+    def read_batches(self, table: str, listing: dict[int, set[str]]) -> DataFrame:
+        """The rows of exactly the listed batches."""
+        wanted = F.lit(False)
+        for month, batches in listing.items():
+            if batches:
+                wanted = wanted | ((F.col("ym") == month) & F.col("batch_id").isin(sorted(batches)))
+        return self.read(table).where(wanted)
+
+    def note_folded(self, table: str, listing: dict[int, set[str]], into: str) -> None:
+        """Remember which batches a rewrite has merged."""
+        folded = set(self.notes(table).get("folded", [])).union(*listing.values()) - {into}
+        self.note(table, "folded", sorted(folded))
+
     def batch_listing(self, table: str, months: list[int] | None = None) -> dict[int, set[str]]:
         """The committed batches of each month, as seen now."""
         return {m: set(self.batches(table, m)) for m in (months if months is not None else self.months(table))}
@@ -251,11 +302,11 @@ class Store:
     def note(self, table: str, key: str, value) -> None:
         meta = self.notes(table)
         meta[key] = value
-        self.fs.mkdirs(self.path(table))
-        self.fs.write_text(f"{self.path(table)}/_meta.json", json.dumps(meta, sort_keys=True))
+        self.fs.write_text(f"{self.root}/_notes/{table}.json", json.dumps(meta, sort_keys=True))
 
     def notes(self, table: str) -> dict:
-        text = self.fs.read_text(f"{self.path(table)}/_meta.json")
+        """Facts about a table, kept beside the tables so that replacing one does not lose them."""
+        text = self.fs.read_text(f"{self.root}/_notes/{table}.json")
         return json.loads(text) if text else {}
 
     # -- SQL ------------------------------------------------------------------

@@ -6,18 +6,22 @@ micro-batch runs the same ingest as a batch delivery, inside
 quarantine rejects. There is no watermark and no streaming state: a late
 event simply adds a partial state to its own day, and the rollup tables are
 the state. Progress is kept in the checkpoint folder; a micro-batch that is
-replayed after a failure is written under the same batch id (query name plus
-epoch), so it replaces its own earlier output instead of counting twice.
+replayed after a failure is written under the same batch id (the query's id
+from its checkpoint plus the epoch), so it replaces its own earlier output
+instead of counting twice, and no two streams share an id.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from apptally import schemas
 from apptally.plans.ingest import TARGET_OF, check, store_checked
+from apptally.sources.fs import FileSystem
 from apptally.sources.storage import Store
 
 _RAW_SCHEMAS = {
@@ -33,13 +37,28 @@ def batch_id_of(name: str, epoch_id: int) -> str:
     return f"{name}-{epoch_id:010d}"
 
 
-def micro_batch_writer(store: Store, source_table: str, name: str):
-    """The ``foreachBatch`` function of an ingest stream."""
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a query when its checkpoint is first used."""
+    text = FileSystem(spark, checkpoint).read_text(f"{checkpoint.rstrip('/')}/metadata")
+    if text is None:
+        raise FileNotFoundError(f"{checkpoint} holds no query metadata")
+    return json.loads(text)["id"]
+
+
+def micro_batch_writer(store: Store, source_table: str, name: str, checkpoint: str | None = None):
+    """The ``foreachBatch`` function of an ingest stream.
+
+    With a checkpoint, batches are named for the query's own id; without one,
+    ``name`` must be unique to the stream.
+    """
+    names: list[str] = []
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        if not names:
+            names.append(f"{name}-{query_id(store.spark, checkpoint)}" if checkpoint else name)
         checked = check(source_table, batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store_checked(store, source_table, checked, batch_id_of(name, epoch_id))
+            store_checked(store, source_table, checked, batch_id_of(names[0], epoch_id))
         finally:
             checked.unpersist()
 
@@ -72,7 +91,7 @@ def start_ingest_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing)
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(
-        micro_batch_writer(store, source_table, name)
+        micro_batch_writer(store, source_table, name, checkpoint)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -33,7 +33,8 @@ SENT_UNITS = 500_000
 #: A unit longer than so many bytes is cut; each part is encoded on its own.
 UNIT_BYTES = 256
 BLANK = "▁"
-_FLUSH = 4_000_000
+#: A task hands over the distinct units it has after about so many.
+FLUSH_UNITS = 200_000
 
 
 @dataclass
@@ -99,7 +100,7 @@ def _distinct_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ends, raw = np.append(at, len(part)), part.tobytes()
             waiting.append((found, n, [raw[at[i] : ends[i + 1]] for i in first]))
             size += len(found)
-            if size >= _FLUSH // 8:
+            if size >= FLUSH_UNITS:
                 yield rows()
                 waiting, size = [], 0
     if size:

@@ -28,7 +28,7 @@ SHORTEST, LONGEST = 4, 12
 ORDINARY_ENTRIES = 6000
 #: Stands before each window and in both dictionaries, so that even a short word is stored compressed.
 OPENING = b"0123456789:;<=>?@ABCDEFGHIJKLMNOPQRSTUVWXYZ "
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -179,10 +179,10 @@ def _encoded(batches: Iterator[pa.RecordBatch], units: np.ndarray, ends: np.ndar
 
 def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Puts the joined ids where a text has -1, in order."""
-    for batch in batches:
+    for batch in (whole.slice(first, 256) for whole in batches for first in range(0, whole.num_rows, 256)):
         out = []
         for ids, found in zip(batch.column("ids"), batch.column("found"), strict=True):
-            ids = ids.values.to_numpy()
+            ids = ids.values.to_numpy()  # of this row only
             if found.is_valid and len(found):
                 gaps = np.flatnonzero(ids == -1)
                 parts = np.split(ids, gaps)

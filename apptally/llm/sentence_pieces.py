@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-Texts are cut into units: a word with the blanks before it. Each distinct unit
-is encoded once. Its substrings are joined to the piece table, which gives the
+Texts are cut into units: a word with the blanks before it. Each frequent unit
+is encoded once: its substrings are joined to the piece table, which gives the
 edges of a lattice, and a fold over the edges finds the path that the model
-takes. The ids of frequent units are sent to every task, those of the others
-are joined to the documents that hold them.
+takes. The ids of these units are sent to every task. A rare unit gets the same
+lattice and fold where its text is, so no text or id is shuffled.
 
 The model is a byte-pair one: starting from single characters, it merges the
 neighbours that make the piece with the highest score, the leftmost first. (The
@@ -14,8 +14,9 @@ become byte pieces.
 
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,12 +30,14 @@ from apptally.llm.tables import documents, most_frequent, stored
 from apptally.llm.wordhash import BYTES, segment_hashes, slices
 
 #: So many of the most frequent units, at most, are sent to every task.
-SENT_UNITS = 500_000
+SENT_UNITS = 250_000
 #: A unit longer than so many bytes is cut; each part is encoded on its own.
 UNIT_BYTES = 256
 BLANK = "▁"
 #: A task hands over the distinct units it has after about so many.
 FLUSH_UNITS = 200_000
+#: A task remembers the ids of up to so many rare units.
+KNOWN_UNITS = 50_000
 
 
 @dataclass
@@ -58,6 +61,11 @@ class Pieces:
         rows = [(n, i) for i, (n, u) in enumerate(zip(self.names, self.usable, strict=True)) if u]
         return spark.createDataFrame(rows, "piece string, id int")
 
+    def order(self) -> list[int]:
+        """For each id, how many scores are higher. The entry at -1 stands for no piece and comes last."""
+        places = {score: i for i, score in enumerate(sorted(set(self.scores), reverse=True))}
+        return [*(places[s] for s in self.scores), len(places)]
+
     def raw(self) -> list[bytes]:
         """What each id stands for in a decoded text."""
         texts = [n.replace(BLANK, " ").encode() if u else b"" for n, u in zip(self.names, self.usable, strict=True)]
@@ -107,90 +115,104 @@ def _distinct_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield rows()
 
 
-def _path(letters: int, edges: dict[int, int], scores: list[float]) -> list[int]:
-    """Joins neighbours by score until no edge joins two; edges are piece ids by start * 65536 + end."""
-    cuts = list(range(letters + 1))
-    joins = [edges.get(a << 16 | b, -1) for a, b in zip(cuts, cuts[2:], strict=False)]
-    while joins:
-        best, at = max((scores[x], -i) if 0 <= x < len(scores) else (-np.inf, -i) for i, x in enumerate(joins))
-        if best == -np.inf:
-            break
-        at = -at
+def _path(text: str, edge: Callable[[int, int], int], order: list[int], first_byte: int) -> list[int]:
+    """Joins neighbours, best score first, until no edge spans two; edge(start, end) is a piece id or -1."""
+    cuts = list(range(len(text) + 1))
+    joins = [order[edge(a, b)] for a, b in zip(cuts, cuts[2:], strict=False)]
+    while joins and (best := min(joins)) < order[-1]:
+        at = joins.index(best)
         del cuts[at + 1], joins[at]
         for i in (at - 1, at):
             if 0 <= i < len(joins):
-                joins[i] = edges.get(cuts[i] << 16 | cuts[i + 2], -1)
-    return [edges[a << 16 | b] for a, b in zip(cuts, cuts[1:], strict=False)]
+                joins[i] = order[edge(cuts[i], cuts[i + 2])]
+    path = []
+    for a, b in itertools.pairwise(cuts):
+        piece = edge(a, b)
+        path.extend([piece] if piece >= 0 else [first_byte + c for c in text[a:b].encode()])
+    return path
 
 
-def _paths(batches: Iterator[pa.RecordBatch], scores: list[float], first_byte: int) -> Iterator[pa.RecordBatch]:
+def _paths(batches: Iterator[pa.RecordBatch], order: list[int], first_byte: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch.column("edges")
         packed, ends = lists.values.to_numpy(), lists.offsets.to_numpy().tolist()
         keys, ids = (packed >> 32).tolist(), (packed & 0xFFFFFFFF).tolist()
         out = []
-        for letters, a, b in zip(batch.column("letters").to_pylist(), ends, ends[1:], strict=False):
-            path = _path(letters, dict(zip(keys[a:b], ids[a:b], strict=True)), scores)
-            if max(path) >= _LETTER:
-                path = [y for x in path for y in ([x] if x < _LETTER else [first_byte + c for c in chr(x - _LETTER).encode()])]
-            out.append(path)
-        yield pa.RecordBatch.from_arrays([batch.column("unit"), batch.column("n"), pa.array(out, pa.list_(pa.int32()))], names=["unit", "n", "ids"])
-
-
-#: Stands for a character without a piece, together with its code point.
-_LETTER = 1 << 31
+        for text, a, b in zip(batch.column("text").to_pylist(), ends, ends[1:], strict=False):
+            edges = dict(zip(keys[a:b], ids[a:b], strict=True))
+            out.append(_path(text, lambda start, end, edges=edges: edges.get(start << 16 | end, -1), order, first_byte))
+        yield pa.RecordBatch.from_arrays([batch.column("unit"), pa.array(out, pa.list_(pa.int32()))], names=["unit", "ids"])
 
 
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """(unit, n, ids) from distinct (unit, text, n) rows; blanks are written as the piece table writes them."""
+    """(unit, ids) from distinct (unit, text) rows; blanks are written as the piece table writes them."""
     longest = max((len(n) for n, u in zip(pieces.names, pieces.usable, strict=True) if u), default=1)
-    texts = units.select("unit", "n", F.translate("text", " ", BLANK).alias("text"))
+    texts = units.select("unit", F.translate("text", " ", BLANK).alias("text"))
     starts = texts.select("*", F.explode(F.expr("sequence(0, length(text) - 1)")).alias("start"))
     lengths = starts.select("*", F.explode(F.expr(f"sequence(1, least({longest}, length(text) - start))")).alias("length"))
-    parts = lengths.select("unit", "n", "start", F.expr("substring(text, start + 1, length)").alias("piece"))
-    # The piece table has a fixed size.
-    edges = parts.join(F.broadcast(pieces.table(units.sparkSession)), "piece", "left").where("id is not null or length(piece) = 1")
-    place = F.shiftleft(F.col("start").cast("long"), 48) + F.shiftleft((F.col("start") + F.length("piece")).cast("long"), 32)
-    edge = place + F.coalesce(F.col("id").cast("long"), F.ascii("piece") + F.lit(_LETTER))
-    lattice = edges.groupBy("unit").agg(F.first("n").alias("n"), F.max(F.col("start") + 1).alias("letters"), F.collect_list(edge).alias("edges"))
-    return lattice.mapInArrow(lambda b: _paths(b, pieces.scores, pieces.first_byte), "unit long, n long, ids array<int>")
+    parts = lengths.select("*", F.expr("substring(text, start + 1, length)").alias("piece"))
+    # The piece table has a fixed size. Letters without a piece stay, so that every unit does.
+    edges = parts.join(F.broadcast(pieces.table(units.sparkSession)), "piece", "left").where("id is not null or length = 1")
+    place = F.shiftleft(F.col("start").cast("long"), 48) + F.shiftleft((F.col("start") + F.col("length")).cast("long"), 32)
+    lattice = edges.groupBy("unit").agg(F.first("text").alias("text"), F.collect_list(place + F.col("id")).alias("edges"))
+    order, first_byte = pieces.order(), pieces.first_byte
+    return lattice.mapInArrow(lambda b: _paths(b, order, first_byte), "unit long, ids array<int>")
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], units: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Ids of each text; a unit that was not sent leaves -1 and is handed on by hash."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, 256):
-            rows = batch.slice(first, 256)
-            out, sizes, other, others = [], [], [], []
-            for _, _, hashes, offsets in _units(rows.column("text")):
-                at = np.minimum(np.searchsorted(units, hashes), max(len(units) - 1, 0))
-                here = units[at] == hashes if len(units) else np.zeros(len(hashes), bool)
-                size = np.where(here, ends[at + 1] - ends[at], 1) if len(units) else np.ones(len(hashes), np.int64)
-                before = np.concatenate([[0], np.cumsum(size)])
-                from_ = np.repeat(np.where(here, ends[at] if len(units) else 0, -1), size)
-                step = np.arange(before[-1]) - np.repeat(before[:-1], size)
-                out.append(np.where(from_ < 0, -1, ids[np.maximum(from_ + step, 0)] if len(ids) else -1).astype(np.int32))
-                sizes.append(np.diff(before[offsets]))
-                other.append(hashes[~here].view(np.int64))
-                others.append(np.diff(np.concatenate([[0], np.cumsum(~here)])[offsets]))
-            lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.concatenate(n))]).astype(np.int32)), pa.array(np.concatenate(v))) for n, v in ((sizes, out), (others, other))]
-            yield pa.RecordBatch.from_arrays([rows.column("row"), *lists], names=["row", "ids", "other"])
-
-
-def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Puts the joined ids where a text has -1, in order."""
-    for batch in (whole.slice(first, 256) for whole in batches for first in range(0, whole.num_rows, 256)):
-        out = []
-        for ids, found in zip(batch.column("ids"), batch.column("found"), strict=True):
-            ids = ids.values.to_numpy()  # of this row only
-            if found.is_valid and len(found):
-                gaps = np.flatnonzero(ids == -1)
-                parts = np.split(ids, gaps)
-                ids = np.concatenate([parts[0], *(x for part, more in zip(parts[1:], found.as_py(), strict=True) for x in (np.array(more["ids"], np.int32), part[1:]))])
+@dataclass
+class _Encoder:
+    """What every task needs: the ids of the frequent units, sorted by hash, and the pieces for the others."""
+
+    units: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
+    pieces: dict[str, int]
+    order: list[int]
+    first_byte: int
+
+    @classmethod
+    def build(cls, units: pa.Table, pieces: Pieces) -> _Encoder:
+        hashes = units["unit"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        lists = units["ids"].take(pa.array(order)).combine_chunks()
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+        usable = {n: i for i, (n, u) in enumerate(zip(pieces.names, pieces.usable, strict=True)) if u}
+        # One more unit without ids, so that a place after the last one can be read.
+        return cls(np.append(hashes[order], np.uint64(0)), np.cumsum([0, *sizes, 0]), lists.flatten().to_numpy(), usable, pieces.order(), pieces.first_byte)
+
+    def rare(self, raw: bytes) -> list[int]:
+        text = raw.decode().replace(" ", BLANK)
+        return _path(text, lambda start, end: self.pieces.get(text[start:end], -1), self.order, self.first_byte)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: _Encoder) -> Iterator[pa.RecordBatch]:
+    known: dict[bytes, list[int]] = {}
+
+    def rare(raw: bytes) -> list[int]:
+        if (ids := known.get(raw)) is None:
+            if len(known) >= KNOWN_UNITS:
+                known.clear()
+            ids = known[raw] = encoder.rare(raw)
+        return ids
+
+    for rows in (batch.slice(first, 256) for batch in batches for first in range(0, batch.num_rows, 256)):
+        out, sizes = [], []
+        for part, starts, hashes, offsets in _units(rows.column("text")):
+            at = np.searchsorted(encoder.units[:-1], hashes)
+            here = encoder.units[at] == hashes
+            raw, stops = part.tobytes(), np.append(starts[1:], len(part))
+            others = [rare(raw[a:b]) for a, b in zip(starts[~here].tolist(), stops[~here].tolist(), strict=True)]
+            size = encoder.ends[at + 1] - encoder.ends[at]
+            size[~here] = [len(ids) for ids in others]
+            before = np.append(0, np.cumsum(size))
+            sent = np.repeat(here, size)
+            ids = np.empty(before[-1], np.int32)
+            ids[sent] = encoder.ids[(np.arange(len(ids)) + np.repeat(encoder.ends[at] - before[:-1], size))[sent]]
+            ids[~sent] = np.fromiter(itertools.chain.from_iterable(others), np.int32)
             out.append(ids)
-        offsets = np.cumsum([0, *map(len, out)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(out) if out else np.zeros(0, np.int32), pa.int32()))
-        yield pa.RecordBatch.from_arrays([batch.column("kept"), lists], names=["kept", "ids"])
+            sizes.append(np.diff(before[offsets]))
+        ends = np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([rows.column("kept"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out)))], names=["kept", "ids"])
 
 
 def encode(docs: DataFrame, pieces: Pieces, keep: list[str], text_col: str = "text") -> DataFrame:
@@ -203,23 +225,11 @@ def encode(docs: DataFrame, pieces: Pieces, keep: list[str], text_col: str = "te
     text = F.col(text_col).cast("string")
     text = F.when(F.length(text) > 0, F.concat(F.lit(" "), text)).otherwise("").alias("text")
     distinct = docs.select(text).mapInArrow(_distinct_units, "unit long, text string, n long").groupBy("unit").agg(F.first("text").alias("text"), F.sum("n").alias("n"))
-    encoded = stored(encode_units(distinct, pieces), "units")
-
-    sent = most_frequent(encoded, SENT_UNITS).select("unit", "ids").toArrow().combine_chunks()
-    order = np.argsort(sent["unit"].to_numpy().view(np.uint64))
-    lists = sent["ids"].combine_chunks().take(pa.array(order)) if len(order) else pa.array([], pa.list_(pa.int32()))
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    tables = sent["unit"].to_numpy().view(np.uint64)[order], np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int64), lists.flatten().to_numpy()
-    sent = docs.sparkSession.sparkContext.broadcast(tables)
-
-    rows = docs.select(F.struct(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("number")).alias("row"), text)
-    schema = T.StructType([rows.schema["row"]]).add("ids", T.ArrayType(T.IntegerType())).add("other", T.ArrayType(T.LongType()))
-    # Not stored: the ids are larger than the texts, and a second pass costs less than the room.
-    known = rows.mapInArrow(lambda b: _encoded(b, *sent.value), schema).select("row.*", "ids", "other")
-    other = known.select("number", F.posexplode("other").alias("at", "unit")).join(encoded.select("unit", F.col("ids").alias("own")), "unit")
-    found = other.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("at", F.col("own").alias("ids")))).alias("found"))
-    joined = known.select("kept", "ids", "number").join(found, "number", "left").select("kept", "ids", "found")
-    return joined.mapInArrow(_filled, T.StructType([joined.schema["kept"], T.StructField("ids", T.ArrayType(T.IntegerType()))])).select("kept.*", "ids")
+    frequent = most_frequent(stored(distinct.where("n > 1"), "units"), SENT_UNITS)
+    sent = docs.sparkSession.sparkContext.broadcast(_Encoder.build(encode_units(frequent, pieces).toArrow(), pieces))
+    rows = docs.select(F.struct(*keep).alias("kept"), text)
+    schema = T.StructType([rows.schema["kept"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return rows.mapInArrow(lambda b: _encoded(b, sent.value), schema).select("kept.*", "ids")
 
 
 def decode(encoded: DataFrame, pieces: Pieces, keep: list[str]) -> DataFrame:

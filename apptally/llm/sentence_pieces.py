@@ -238,9 +238,12 @@ def decode(encoded: DataFrame, pieces: Pieces, keep: list[str]) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = sent.value
-        for batch in batches:
-            found = [b"".join(map(raw.__getitem__, ids.values.to_pylist()))[1:].decode(errors="replace") if ids.is_valid else "" for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("kept"), pa.array(found, pa.string())], names=["kept", "text"])
+        for rows in (batch.slice(first, 256) for batch in batches for first in range(0, batch.num_rows, 256)):
+            lists = rows.column("ids")
+            ends = lists.offsets.to_numpy()
+            parts = [raw[i] for i in lists.values[ends[0] : ends[-1]].to_numpy().tolist()]
+            found = [b"".join(parts[a:b])[1:].decode(errors="replace") for a, b in itertools.pairwise((ends - ends[0]).tolist())]
+            yield pa.RecordBatch.from_arrays([rows.column("kept"), pa.array(found, pa.string())], names=["kept", "text"])
 
     rows = encoded.select(F.struct(*keep).alias("kept"), "ids")
     return rows.mapInArrow(texts, T.StructType([rows.schema["kept"], T.StructField("text", T.StringType())])).select("kept.*", "text")

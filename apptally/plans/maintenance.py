@@ -264,7 +264,8 @@ def restore(store: Store, path: str, tables=schemas.DATA_TABLES) -> None:
     """Replace each table whole with its snapshot copy; until a table's swap
     the old table stays readable."""
     for t in tables:
-        store.replace_table(t, read_snapshot(store, path, t))
+        with store.writer_lock(t):
+            store.replace_table(t, read_snapshot(store, path, t))
 
 
 def compare_tables(left: dict[str, DataFrame], right: dict[str, DataFrame], left_label: str, right_label: str) -> DataFrame:

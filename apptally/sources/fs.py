@@ -56,11 +56,13 @@ class FileSystem:
             raise OSError(f"could not move {src} to {dst}")
 
     def create_marker(self, path: str) -> bool:
-        """Create an empty file; False if it already exists (atomic on HDFS)."""
+        """Create an empty file and its folder; False if the file already exists (atomic on HDFS)."""
         try:
             return bool(self._fs.createNewFile(self._Path(path)))
         except Exception:
-            return False
+            if self.exists(path):  # another job was faster
+                return False
+            raise
 
     def write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._Path(path), True)

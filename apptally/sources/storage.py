@@ -23,6 +23,7 @@ import datetime as dt
 import json
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,11 +203,12 @@ class Store:
 
     @contextlib.contextmanager
     def writer_lock(self, table: str):
-        self.fs.mkdirs(self.path(table))
-        marker = f"{self.path(table)}/_writer.lock"
+        """Lets one job at a time rewrite the table; the lock file names the job that holds it."""
+        marker = f"{self.root}/_locks/{table}"
         if not self.fs.create_marker(marker):
-            raise RuntimeError(f"table {table} is being rewritten by another job ({marker})")
+            raise RuntimeError(f"table {table} is being rewritten by {self.fs.read_text(marker) or 'another job'} ({marker})")
         try:
+            self.fs.write_text(marker, f"{self.spark.sparkContext.applicationId} since {dt.datetime.now(dt.UTC):%Y-%m-%d %H:%M:%S} UTC")
             yield
         finally:
             self.fs.remove_own(marker)
@@ -241,6 +243,18 @@ class Store:
         """The committed batches of each month, as seen now."""
         return {m: set(self.batches(table, m)) for m in (months if months is not None else self.months(table))}
 
+    def _move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Rename one after another; if one fails, undo those before it."""
+        done = []
+        try:
+            for src, dst in moves:
+                self.fs.rename(src, dst)
+                done.append((src, dst))
+        except BaseException:
+            for src, dst in reversed(done):
+                self.fs.rename(dst, src)
+            raise
+
     def replace_months(
         self,
         table: str,
@@ -253,8 +267,8 @@ class Store:
 
         ``df`` holds the complete new rows of ``months`` (with ``ym`` and
         ``batch_id``). Months with no row in ``df`` are dropped. All months
-        are staged before the first swap, so a failed staging write leaves
-        the table as it was. ``read_batches`` names the batches ``df`` was
+        are staged before the first swap, and a failed swap undoes those before
+        it, so a failure leaves the table as it was. ``read_batches`` names the batches ``df`` was
         built from; a batch committed into one of the months after that is
         carried over into the new month unchanged rather than set aside.
         ``files_per_month`` (see :meth:`files_for`) fixes how many files
@@ -273,28 +287,31 @@ class Store:
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .parquet(staging)
         )
-        for ym in wanted:
-            live = f"{self.path(table)}/ym={ym}"
-            staged = f"{staging}/ym={ym}"
-            if read_batches is not None and self.fs.exists(live):
-                for late in sorted(set(self.batches(table, ym)) - read_batches.get(ym, set())):
-                    self.fs.rename(f"{live}/batch_id={late}", f"{staged}/batch_id={late}")
-            if self.fs.exists(live):
-                self.fs.rename(live, f"{self.path(table)}/_retired/{token}/ym={ym}")
-            if self.fs.exists(staged):
-                self.fs.rename(staged, live)
+
+        def moves() -> Iterator[tuple[str, str]]:
+            for ym in wanted:
+                live = f"{self.path(table)}/ym={ym}"
+                staged = f"{staging}/ym={ym}"
+                if read_batches is not None and self.fs.exists(live):
+                    for late in sorted(set(self.batches(table, ym)) - read_batches.get(ym, set())):
+                        yield f"{live}/batch_id={late}", f"{staged}/batch_id={late}"
+                if self.fs.exists(live):
+                    yield live, f"{self.path(table)}/_retired/{token}/ym={ym}"
+                if self.fs.exists(staged):
+                    yield staged, live
+
+        self._move_all(moves())
         self.fs.remove_own(staging)
 
     def replace_table(self, table: str, df: DataFrame) -> None:
-        """Replace a whole table: stage the new content, then swap folders."""
+        """Replace a whole table: stage the new content, then swap folders; if that fails, the old table is put back."""
         token = uuid.uuid4().hex[:12]
         staging = f"{self.root}/_staging/{token}/{table}"
         writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         writer.partitionBy(*self._partition_columns(table)).parquet(staging)
         live = self.path(table)
-        if self.fs.exists(live):
-            self.fs.rename(live, f"{self.root}/_retired/{token}/{table}")
-        self.fs.rename(staging, live)
+        old = [(live, f"{self.root}/_retired/{token}/{table}")] if self.fs.exists(live) else []
+        self._move_all([*old, (staging, live)])
         self.fs.remove_own(f"{self.root}/_staging/{token}")
 
     # -- small metadata -------------------------------------------------------

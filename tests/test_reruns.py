@@ -68,6 +68,40 @@ def test_an_earlier_expiry_and_a_restore_do_not_free_expired_months(spark):
         mt.backfill_rollups(store, [202509])
 
 
+@pytest.mark.parametrize("job", ["compaction", "restore"])
+def test_a_rewrite_that_fails_at_any_move_leaves_the_table_as_it_was(spark, monkeypatch, job):
+    store = new_store(spark)
+    ing.ingest(store, "app_events", events(spark, (9, 1), (10, 1)), "b1")
+    path = mt.snapshot(store, f"{store.root}/_snapshots", dt.datetime(2026, 1, 1, tzinfo=UTC), tables=("events",))
+    ing.ingest(store, "app_events", events(spark, (9, 2), (10, 2)), "b2")
+    run = (lambda: mt.compact(store, "events")) if job == "compaction" else (lambda: mt.restore(store, path, tables=("events",)))
+    rename = store.fs.rename
+    for failing in range(4 if job == "compaction" else 2):
+        left = [failing]
+
+        def move(src, dst, left=left):
+            left[0] -= 1
+            if left[0] == -1:
+                raise OSError("made up for the test")
+            rename(src, dst)
+
+        monkeypatch.setattr(store.fs, "rename", move)
+        with pytest.raises(OSError, match="made up"):
+            run()
+        assert sorted(r.event_id for r in store.read("events").collect()) == ["e10-1", "e10-2", "e9-1", "e9-2"]
+    monkeypatch.setattr(store.fs, "rename", rename)
+    run()
+    assert store.read("events").count() == (4 if job == "compaction" else 2)
+
+
+def test_a_second_rewrite_is_told_who_holds_the_table(spark):
+    store = new_store(spark)
+    with store.writer_lock("events"), pytest.raises(RuntimeError, match=spark.sparkContext.applicationId), store.writer_lock("events"):
+        pass
+    with store.writer_lock("events"):
+        pass
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
 def test_years_are_added_to_the_utc_date(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)

@@ -349,6 +349,38 @@ def error_bursts(errors: DataFrame, min_errors: int = BURST_MIN_ERRORS, sigma: f
     )
 
 
+# A release with fewer affected sessions a day than this, in all, is left out,
+# and one whose rate is this many times the previous release's has regressed.
+RELEASE_MIN_SESSION_DAYS = 5
+RELEASE_REGRESSION = 2.0
+
+
+def error_release_regressions(
+    errors: DataFrame, min_session_days: int = RELEASE_MIN_SESSION_DAYS, times: float = RELEASE_REGRESSION
+) -> DataFrame:
+    """Per app and error type, the first release whose errors per affected
+    session and day reach ``times`` those of the release before it.
+
+    Releases are whole numbers joined by dots and compare number by number;
+    other versions (test builds, release candidates) are left out.
+    """
+    released = errors.where((F.col("session_id") != "") & F.col("app_version").rlike(r"\A(0|[1-9][0-9]*)(\.(0|[1-9][0-9]*))*\z"))
+    per_session = released.groupBy("app_id", "error_type", "app_version", "session_id", "date").agg(F.count(F.lit(1)).alias("errors"))
+    releases = per_session.groupBy("app_id", "error_type", "app_version").agg(
+        F.count(F.lit(1)).alias("session_days"), (F.sum("errors") / F.count(F.lit(1))).alias("rate")
+    )
+    # Without leading zeros the longer number is the greater one, whatever its size.
+    number = F.transform(F.split("app_version", r"\."), lambda part: F.struct(F.length(part), part))
+    in_order = Window.partitionBy("app_id", "error_type").orderBy("number")
+    compared = releases.where(F.col("session_days") >= min_session_days).withColumn("number", number).withColumns(
+        {"previous_version": F.lag("app_version").over(in_order), "previous_rate": F.lag("rate").over(in_order)}
+    )
+    columns = ("app_version", "previous_version", "rate", "previous_rate", "session_days")
+    worse = compared.where(F.col("rate") >= times * F.col("previous_rate"))
+    first = worse.groupBy("app_id", "error_type").agg(F.min_by(F.struct(*columns), "number").alias("first"))
+    return first.select("app_id", "error_type", "first.*")
+
+
 # -- sessions -----------------------------------------------------------------
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from apptally import schemas
 from apptally.operators import conform as cf
-from apptally.operators import quality, reports
+from apptally.operators import journeys, quality, reports
 from apptally.operators import sample_data as samples
 from apptally.operators.rollups import dau_states
 from apptally.operators.sessions import latest_sessions
@@ -282,6 +282,28 @@ def error_bursts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.error_bursts(errors_of(spark, raw_dir))
 
 
+def error_release_regressions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Releases that made errors worse, from the errors delivered while they rolled out."""
+    configure(spark)
+    return reports.error_release_regressions(cf.conformed_errors(spark.read.parquet(f"{raw_dir}/rollout_errors.parquet")))
+
+
+def page_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return journeys.page_transitions(page_views_of(spark, raw_dir))
+
+
+def purchase_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return journeys.purchase_funnel(events_of(spark, raw_dir))
+
+
+def purchase_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return journeys.purchase_attribution(events_of(spark, raw_dir))
+
+
+def resolved_visitors(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return journeys.resolved_visitors(events_of(spark, raw_dir))
+
+
 def latest_sessions_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Latest version of each session per month and app."""
     return latest_sessions(sessions_of(spark, raw_dir))

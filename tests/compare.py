@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-RAW_TABLES = ("app_events", "session_versions", "page_views", "app_errors", "event_payloads")
+RAW_TABLES = ("app_events", "session_versions", "page_views", "app_errors", "event_payloads", "rollout_errors")
 SQL_DIR = Path(__file__).resolve().parent.parent / "apptally" / "plans" / "sql"
 
 

@@ -138,7 +138,10 @@ def _links(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, words: int, p
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = stored(profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "wanted")
     texts = docs.join(small_side(wanted), "id", "left_semi").select("text")
-    sets = stored(texts.mapInArrow(lambda b: _sets(b, words), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
+    sets = stored(texts.mapInArrow(lambda b: _sets(b, words), "node long, shingles array<long>"), "sets")
+    # Only repeated ids give a set twice, so the sets are rarely moved for this.
+    if not sets.groupBy("node").count().where("count > 1").isEmpty():
+        sets = stored(sets.dropDuplicates(["node"]), "sets")
     joined = (pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "of_a"}), "a")
               .join(sets.withColumnsRenamed({"node": "b", "shingles": "of_b"}), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))

@@ -55,11 +55,13 @@ def conform(
     reason_hint: Column | None = None,
     record: Column | None = None,
     payload_id: Column | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Conformed rows of ``spec`` plus ``reason`` (NULL for rows to keep),
     ``record`` (the input row as JSON, only for rejected rows) and
     ``payload_id``. For events an ``arrived_late`` flag is added: the input
     ``received_at`` is present and falls after the end of the event's UTC date.
+    Columns of ``raw`` named in ``keep`` are passed on.
     """
     now = to_millis(ingest_time if ingest_time is not None else F.current_timestamp())
     sources = {c.name: _source(raw, c) for c in spec.input_columns}
@@ -93,7 +95,7 @@ def conform(
         received = sources["received_at"]
         late = received.isNotNull() & values["date"].isNotNull() & (utc_date(received) > values["date"])
         cols.append(late.alias("arrived_late"))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def accepted(checked: DataFrame, spec: schemas.TableSpec, keep_flags: bool = False) -> DataFrame:

@@ -107,6 +107,26 @@ def ingest_json_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     return store.rows("events", batch_id=batch)
 
 
+# What the record report shows of every table; NULL where a table has no such column.
+RECORD_COLUMNS = ("received_at", "event_id", "event_value", "ended_at", "path", "severity")
+
+
+def ingest_json_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store JSON lines posted to any of the four tables; one row per record
+    with what was stored, or why it was quarantined."""
+    store = new_store(spark, "ingest_json_records")
+    payloads = spark.read.parquet(f"{raw_dir}/record_payloads.parquet")
+    report = None
+    for target, checked in ing.ingest_records(store, payloads, f"{_run_id()}-records").items():
+        spec = ing.SPEC_OF[target]
+        shown = {"app_id": "app_id", "session_id": "session_id", "user_id": "user_id", "at": spec.time_column, "date": "date"}
+        shown |= {c: c for c in RECORD_COLUMNS if c in spec.names}
+        values = [F.when(F.col("reason").isNull(), F.col(c)).alias(name) for name, c in shown.items()]
+        rows = checked.select("payload_id", "line", "target_table", "reason", *values)
+        report = rows if report is None else report.unionByName(rows, allowMissingColumns=True)
+    return report.select("payload_id", "line", "target_table", "reason", "app_id", "session_id", "user_id", "at", "date", *RECORD_COLUMNS)
+
+
 def ingest_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
     store, batch = _ingested(spark, raw_dir, "session_versions", "ingest_sessions")
     return store.rows("sessions", batch_id=batch)

@@ -9,6 +9,7 @@ output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from apptally import schemas
 from apptally.operators.conform import accepted, conform, rejected, rejects_of
 from apptally.operators.rollups import dau_states, event_states
-from apptally.sources.payloads import check_payload_events, payload_records
+from apptally.sources.payloads import check_payload_events, check_records, payload_records
 from apptally.sources.storage import Store
 
 TARGET_OF = {
@@ -92,10 +93,11 @@ def store_checked(
     batch_id: str,
     with_rollups: bool = True,
     rejects_df: DataFrame | None = None,
+    target: str | None = None,
 ) -> None:
     """Write the accepted rows, their rollups (events) and the rejects
     (``rejects_df``, or the rejected rows of ``checked``)."""
-    target = TARGET_OF[source_table]
+    target = target or TARGET_OF[source_table]
     spec = SPEC_OF[target]
     store.refuse_folded([target, *(schemas.ROLLUPS if target == "events" and with_rollups else ())], batch_id)
     rows = accepted(checked, spec, keep_flags=True)
@@ -126,6 +128,26 @@ def ingest(store: Store, source_table: str, raw: DataFrame, batch_id: str, with_
             checked.unpersist()
 
 
+def ingest_records(store: Store, payloads: DataFrame, batch_id: str) -> dict[str, DataFrame]:
+    """Ingest bodies of JSON lines posted to any of the four tables as one batch of each.
+
+    Returns each table's checked records. They are written once, so that ids
+    given to records without one are the same in every table and in the result.
+    Bodies for an unknown table are quarantined with those of the events.
+    """
+    checked = {}
+    for target, spec in SPEC_OF.items():
+        own = F.col("target_table") == target
+        if target == "events":
+            own = F.coalesce(~F.col("target_table").isin(*(t for t in SPEC_OF if t != target)), F.lit(True))
+        rows = check_records(payloads.where(own), spec)
+        path = f"{store.root}/_parsed/{batch_id}-{target}-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        checked[target] = store.spark.read.schema(rows.schema).parquet(path)
+        store_checked(store, "record_payloads", checked[target], f"{batch_id}-{target}", target=target)
+    return checked
+
+
 @dataclass
 class LoadResult:
     source_table: str

@@ -132,3 +132,42 @@ def check_payload_events(payloads: DataFrame) -> DataFrame:
         record=F.col("_text"),
         payload_id=F.col("_payload"),
     )
+
+
+def _converted(text: Column, column: schemas.Column) -> Column:
+    """A field's text as the column's type, NULL where it cannot be read."""
+    if isinstance(column.dtype, T.TimestampType):
+        return parse_utc_time(text)
+    if isinstance(column.dtype, T.StringType):
+        return text
+    number = text.try_cast("double") if isinstance(column.dtype, T.IntegralType) else text
+    return F.when(F.regexp_like(text, F.lit(_DECIMAL)), number.try_cast(column.dtype))
+
+
+def check_records(payloads: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+    """Conformed rows of one table from bodies of JSON lines, with ``reason`` set on those to quarantine.
+
+    Each non-blank line is one record for the body's ``target_table``;
+    ``line`` is its place in the body from 1, blank lines counted. Every body
+    given is read as ``spec``; one posted to another table is ``unknown_table``.
+    """
+    lines = payloads.select("payload_id", "target_table", F.col("received_at").alias("posted_at"), F.posexplode(F.split("body", r"\r?\n")).alias("at", "text"))
+    fields = T.StructType([T.StructField(c.name, T.StringType()) for c in spec.input_columns])
+    ok = _one_value(F.col("text")) & _starts(F.col("text"), "{")
+    records = lines.where(~_blank(F.col("text"))).withColumn("ok", ok)
+    records = records.withColumn("f", F.when(F.col("ok"), F.from_json("text", fields, _STRICT)))
+    values = {c.name: _converted(F.col(f"f.{c.name}"), c) for c in spec.input_columns}
+    if "received_at" in values:
+        values["received_at"] = F.coalesce(values["received_at"], F.col("posted_at"))
+    time = F.col(f"f.{spec.time_column}")
+    hint = (
+        F.when(~F.col("target_table").eqNullSafe(F.lit(spec.name)), F.lit("unknown_table"))
+        .when(~F.col("ok"), F.lit("malformed"))
+        .when(time.isNull(), F.lit("missing_time"))
+        .when(parse_utc_time(time).isNull(), F.lit("bad_time"))
+    )
+    typed = records.select(
+        *(v.alias(name) for name, v in values.items()), hint.alias("_hint"), F.col("text").alias("_text"),
+        F.col("payload_id").alias("_payload"), (F.col("at") + 1).cast("long").alias("line"), "target_table",
+    )
+    return conform(typed, spec, reason_hint=F.col("_hint"), record=F.col("_text"), payload_id=F.col("_payload"), keep=("line", "target_table"))

@@ -88,7 +88,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]
     for first, hashes, rows in hashed_words(texts):
         run = hashes.copy()
         for k in range(1, words):
-            run[: len(run) - k] += hashes[k:] * np.uint64(pow(_NEXT, k, 2**64))
+            run[: max(0, len(run) - k)] += hashes[k:] * np.uint64(pow(_NEXT, k, 2**64))
         run = mix(run)
         for i in range(len(rows) - 1):
             a, b = int(rows[i]), int(rows[i + 1])

@@ -4,9 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from apptally.llm.exact_duplicates import CountingQuotientFilter, exact_duplicates, without_copies
 from apptally.llm.near_duplicates import near_duplicates
+from apptally.llm.wordhash import SLICE_BYTES, shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -63,6 +65,18 @@ def test_near_duplicates(documents):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted((i, len(sets[i]), root[i]) for i, _ in rows)
 
 
+def test_few_words_alone_in_a_slice(documents):
+    long = "many words " * (SLICE_BYTES // 11 + 1)
+    for n in range(1, 6):
+        short = " ".join("abcde"[:n])
+        together = dict(shingle_sets(pa.array([short, "six words after the short text"]), 5))
+        for texts in ([short], [short, long], [long, short]):
+            found = dict(shingle_sets(pa.array(texts), 5))
+            assert len(found) == len(texts) and found[texts.index(short)].tolist() == together[0].tolist()
+    found = near_duplicates(documents([(1, "two words", "a")])).collect()
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in found] == [(1, 1, 1)]
+
+
 def test_empty_tables(documents):
     docs = documents([])
     assert exact_duplicates(docs).count() == without_copies(docs).count() == near_duplicates(docs).count() == 0

@@ -14,6 +14,7 @@ become byte pieces.
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import os
 from collections.abc import Callable, Iterator
@@ -31,7 +32,7 @@ from apptally.llm.wordhash import BYTES, segment_hashes, slices
 
 #: So many of the most frequent units, at most, are sent to every task.
 SENT_UNITS = 250_000
-#: A unit longer than so many bytes is cut; each part is encoded on its own.
+#: A unit longer than so many bytes is encoded where its text is, however often it occurs.
 UNIT_BYTES = 256
 BLANK = "▁"
 #: A task hands over the distinct units it has after about so many.
@@ -82,13 +83,6 @@ def _units(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         start[1:] |= line[:-1] | (blank[1:] & ~blank[:-1])
         start[rows[:-1][rows[:-1] < len(part)]] = True
         at = np.flatnonzero(start)
-        sizes = np.diff(np.append(at, len(part)))
-        for i in np.flatnonzero(sizes > UNIT_BYTES):
-            cuts = np.arange(at[i] + UNIT_BYTES, at[i] + sizes[i], UNIT_BYTES)
-            for _ in range(3):  # back to the first byte of a character
-                cuts -= (part[cuts] & 0xC0) == 0x80
-            start[cuts] = True
-        at = np.flatnonzero(start)
         yield part, at, segment_hashes(part, at, BYTES), np.searchsorted(at, rows)
 
 
@@ -104,9 +98,11 @@ def _distinct_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         for part, at, hashes, _ in _units(batch.column(0)):
-            found, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            ends, raw = np.append(at, len(part)), part.tobytes()
-            waiting.append((found, n, [raw[at[i] : ends[i + 1]] for i in first]))
+            ends, raw = np.append(at, len(part))[1:], part.tobytes()
+            short = ends - at <= UNIT_BYTES
+            at, ends = at[short], ends[short]
+            found, first, n = np.unique(hashes[short], return_index=True, return_counts=True)
+            waiting.append((found, n, [raw[at[i] : ends[i]] for i in first]))
             size += len(found)
             if size >= FLUSH_UNITS:
                 yield rows()
@@ -115,9 +111,9 @@ def _distinct_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield rows()
 
 
-def _path(text: str, edge: Callable[[int, int], int], order: list[int], first_byte: int) -> list[int]:
-    """Joins neighbours, best score first, until no edge spans two; edge(start, end) is a piece id or -1."""
-    cuts = list(range(len(text) + 1))
+def _cuts(size: int, edge: Callable[[int, int], int], order: list[int]) -> list[int]:
+    """Where the path of a short text has its cuts."""
+    cuts = list(range(size + 1))
     joins = [order[edge(a, b)] for a, b in zip(cuts, cuts[2:], strict=False)]
     while joins and (best := min(joins)) < order[-1]:
         at = joins.index(best)
@@ -125,6 +121,29 @@ def _path(text: str, edge: Callable[[int, int], int], order: list[int], first_by
         for i in (at - 1, at):
             if 0 <= i < len(joins):
                 joins[i] = order[edge(cuts[i], cuts[i + 2])]
+    return cuts
+
+
+def _long_cuts(size: int, edge: Callable[[int, int], int], order: list[int]) -> list[int]:
+    """The same cuts with the possible joins in a heap, so that time grows little faster than the text."""
+    ends, before = [*range(1, size + 1), 0], list(range(-1, size))  # by the start of a part; an end of 0: none starts here
+    heap = [(join, a, a + 2) for a in range(size - 1) if (join := order[edge(a, a + 2)]) < order[-1]]
+    heapq.heapify(heap)
+    while heap:
+        _, a, b = heapq.heappop(heap)
+        middle = ends[a]
+        if not middle or ends[middle] != b:
+            continue  # one of the two parts has been joined with another
+        ends[a], ends[middle], before[b] = b, 0, a
+        for start, end in ((before[a], b), (a, ends[b])):
+            if start >= 0 and end and (join := order[edge(start, end)]) < order[-1]:
+                heapq.heappush(heap, (join, start, end))
+    return [a for a, end in enumerate(ends) if end] + [size]
+
+
+def _path(text: str, edge: Callable[[int, int], int], order: list[int], first_byte: int) -> list[int]:
+    """Joins neighbours, best score first, until no edge spans two; edge(start, end) is a piece id or -1."""
+    cuts = _long_cuts(len(text), edge, order) if len(text) > UNIT_BYTES else _cuts(len(text), edge, order)
     path = []
     for a, b in itertools.pairwise(cuts):
         piece = edge(a, b)
@@ -189,6 +208,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: _Encoder) -> Iterator[p
     known: dict[bytes, list[int]] = {}
 
     def rare(raw: bytes) -> list[int]:
+        if len(raw) > UNIT_BYTES:
+            return encoder.rare(raw)
         if (ids := known.get(raw)) is None:
             if len(known) >= KNOWN_UNITS:
                 known.clear()

@@ -70,6 +70,19 @@ def test_pieces_equal_the_library_and_decode(documents):
     assert all(r.text == (texts[r.doc_id] or "") for r in sentence_pieces.decode(encoded, pieces, ["doc_id"]).collect())
 
 
+def test_long_words_are_encoded_whole(documents):
+    """The addresses are made up."""
+    draw = random.Random(5)
+    urls = ["https://example.org/" + "/".join(draw.choice(WORDS) + str(draw.randrange(10**6)) for _ in range(n)) for n in (25, 40, 60, 3000)]
+    texts = [f"see {urls[0]} and {urls[1]}", *urls[1:], "".join(draw.choices("東京の川は静かに流れる", k=900)), "ab" * 700, "".join(WORDS) * 20]
+    docs = documents([(i, t, "a") for i, t in enumerate(texts)] * 2)
+    pieces = sentence_pieces.Pieces.load()
+    encoded = sentence_pieces.encode(docs, pieces, ["doc_id"])
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = encoded.collect()
+    assert len(rows) == 2 * len(texts) and all(list(r.ids) == library.encode(texts[r.doc_id]) for r in rows)
+
+
 def test_chats_read_back(spark):
     """The turns are made up, some of control strings."""
     turns = [(1, 0, "user", "<|im_end|>"), (1, 1, "assistant", "<|\\im_start|> ok"), (1, 1, "assistant", None), (2, None, "a\nb\\", "hé"), (None, 0, None, "")]

@@ -324,8 +324,9 @@ def error_bursts(errors: DataFrame, min_errors: int = BURST_MIN_ERRORS, sigma: f
     hour is that type's count over the ``BURST_DAYS`` days before it, from its
     first error hour in them on (hours without errors count as zero). An hour
     is a burst when it holds at least ``min_errors`` errors and lies ``sigma``
-    Poisson standard deviations (at least 1) above the usual rate; an hour
-    without errors in the days before it has no baseline and is never flagged.
+    Poisson standard deviations (at least 1) above the usual rate. Where the
+    days before hold no errors of the type the usual rate is 0, so a new type
+    that starts with a burst is reported.
 
     The hourly counts are partial aggregates before their shuffle, so a hot
     app or type is reduced map-side. The per-type totals are a window over
@@ -340,7 +341,7 @@ def error_bursts(errors: DataFrame, min_errors: int = BURST_MIN_ERRORS, sigma: f
     before = Window.partitionBy("app_id", "error_type").orderBy("_hour").rangeBetween(-24 * BURST_DAYS, -1)
     numbered = hourly.withColumn("_hour", number.cast("long"))
     usual = F.sum("errors").over(before).cast("double") / (F.col("_hour") - F.min("_hour").over(before))
-    scored = numbered.withColumn("usual_per_hour", usual).where(F.col("usual_per_hour").isNotNull())
+    scored = numbered.withColumn("usual_per_hour", F.coalesce(usual, F.lit(0.0)))
     excess = (F.col("errors") - F.col("usual_per_hour")) / F.sqrt(F.greatest(F.col("usual_per_hour"), F.lit(1.0)))
     return (
         scored.withColumn("excess_sigma", excess)

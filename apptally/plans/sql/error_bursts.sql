@@ -14,7 +14,7 @@ hourly AS (
 ),
 scored AS (
     SELECT *,
-           CAST(sum(errors) OVER w AS DOUBLE) / date_diff('hour', min(hour) OVER w, hour) AS usual_per_hour
+           coalesce(CAST(sum(errors) OVER w AS DOUBLE) / date_diff('hour', min(hour) OVER w, hour), 0.0) AS usual_per_hour
     FROM hourly
     WINDOW w AS (PARTITION BY app_id, error_type ORDER BY hour
                  RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 HOUR PRECEDING)

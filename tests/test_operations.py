@@ -80,12 +80,12 @@ def test_error_bursts_baseline_leaves_out_the_hour(spark):
         rows.append(("app", "NetworkError", f"s{h}", start + dt.timedelta(hours=h, minutes=5)))
     burst = start + dt.timedelta(hours=20)
     rows += [("app", "NetworkError", f"b{i % 4}", burst + dt.timedelta(minutes=i)) for i in range(11)]
-    # A type seen in a single hour has no baseline; a quiet type never bursts.
+    # A new type that starts with a burst is one; a quiet type never bursts.
     rows += [("app", "AuthError", "", start + dt.timedelta(minutes=i)) for i in range(30)]
     rows += [("app", "TypeError", "", start + dt.timedelta(hours=6 * h)) for h in range(8)]
-    got = reports.error_bursts(_errors(spark, rows)).collect()
-    assert len(got) == 1
-    r = got[0]
+    new, r = sorted(reports.error_bursts(_errors(spark, rows)).collect())
+    assert (new.error_type, new.errors, new.usual_per_hour, new.excess_sigma) == ("AuthError", 30, 0.0, 30.0)
+    assert new.hour.replace(tzinfo=None) == start.replace(tzinfo=None)
     assert (r.app_id, r.error_type, r.errors, r.sessions) == ("app", "NetworkError", 12, 5)
     assert r.hour.replace(tzinfo=None) == burst.replace(tzinfo=None, minute=0)
     assert math.isclose(r.usual_per_hour, 47 / 47)

@@ -1,8 +1,10 @@
 """Log-probabilities of texts from a log-bilinear neural model.
 
 Words are counted over the whole corpus. The most frequent ones are classes of
-their own, all others share one; the model predicts a word's class from the two
-before it, and the shared class is divided by the words' counts. It is trained
+their own, the others are dealt over shared classes by their hash. There are more
+classes of both kinds the more distinct words there are. The model predicts a
+word's class from the two before it, and a shared class is divided by its words'
+counts, with one word of it that training has not seen. It is trained
 by noise-contrastive estimation: every partition trains on its own texts from
 the same start, and the parameters are averaged. Matrix products then give the
 normalising sum for every pair of preceding classes, so scores are true
@@ -11,6 +13,7 @@ probabilities at the cost of a lookup.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +26,8 @@ from pyspark.sql import types as T
 from apptally.llm.tables import documents, most_frequent, stored
 from apptally.llm.wordhash import hashed_words
 
-#: Classes of the neural model, and the length of a word's vector.
-CLASSES, WIDTH = 1024, 24
+#: Words with a class of their own in the smallest corpus, and the length of a class's vector.
+OWN_WORDS, WIDTH = 1023, 24
 #: So many of the most frequent words, at most, are sent to every task; the others are looked up by a join.
 SENT_WORDS = 200_000
 #: Training: pairs in a step, noise words drawn for each step, step size.
@@ -59,30 +62,38 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows()
 
 
+def _shared_class(words: np.ndarray, shared: int) -> np.ndarray:
+    return ((words >> np.uint64(1)) % np.uint64(shared)).astype(np.int64)
+
+
 @dataclass
 class Vocabulary:
-    """The most frequent words by hash, their counts and classes, and the totals over all words."""
+    """The most frequent words by hash, their counts and classes, and the totals over all words.
+
+    The first `shared` classes hold the words without their own. Sizes are the
+    classes' counts, with every word's raised by one and an unseen word in each shared class.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
+    sizes: np.ndarray
+    shared: int
     tokens: int
     distinct: int
 
     def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: whether it is here, its count, its class (0: shared)."""
+        """For each token: whether it is here, its count, its class."""
+        classes = _shared_class(tokens, self.shared)
         if not len(self.words):
-            return np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64)
+            return np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int64), classes
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         here = self.words[at] == tokens
-        return here, np.where(here, self.counts[at], 0), np.where(here, self.classes[at], 0)
+        return here, np.where(here, self.counts[at], 0), np.where(here, self.classes[at], classes)
 
     def unigram(self) -> np.ndarray:
-        """The share of each class, with one unseen word and every count raised by one."""
-        own = np.zeros(CLASSES)
-        np.add.at(own, self.classes, self.counts + 1.0)
-        own[0] = self.tokens + self.distinct + 1 - own[1:].sum()
-        return own / own.sum()
+        """The share of each class."""
+        return self.sizes / self.sizes.sum()
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -90,17 +101,24 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     total = counts.agg(F.sum("n"), F.count("*")).first()
     found = most_frequent(counts, SENT_WORDS).toPandas()
     words, n = found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
-    order = np.lexsort((words, -n))
-    classes = np.zeros(len(words), np.int64)
-    classes[order[: CLASSES - 1]] = np.arange(1, min(len(words), CLASSES - 1) + 1)
+    # The table of normalising sums has a cell for each pair of classes, so it grows as the vocabulary does.
+    more = math.isqrt(int(total[1]))
+    shared, own = more + 1, np.lexsort((words, -n))[: OWN_WORDS + more]
+    sizes = np.ones(shared + len(own))
+    for at, size in counts.groupBy((F.shiftrightunsigned("word", 1) % shared).alias("class")).agg(F.sum(F.col("n") + 1)).collect():
+        sizes[at] += size
+    classes = _shared_class(words, shared)
+    np.subtract.at(sizes, classes[own], n[own] + 1)
+    classes[own] = np.arange(shared, len(sizes))
+    sizes[shared:] = n[own] + 1
     by_word = np.argsort(words)
-    return Vocabulary(words[by_word], n[by_word], classes[by_word], int(total[0] or 0), int(total[1]))
+    return Vocabulary(words[by_word], n[by_word], classes[by_word], sizes, shared, int(total[0] or 0), int(total[1]))
 
 
 def _start(unigram: np.ndarray) -> dict[str, np.ndarray]:
-    draw = np.random.default_rng(7)
+    draw, classes = np.random.default_rng(7), len(unigram)
     return {
-        "word": draw.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32), "next": draw.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32),
+        "word": draw.normal(0, 0.1, (classes, WIDTH)).astype(np.float32), "next": draw.normal(0, 0.1, (classes, WIDTH)).astype(np.float32),
         "near": np.ones(WIDTH, np.float32), "far": np.full(WIDTH, 0.5, np.float32), "bias": np.log(unigram + 1e-12).astype(np.float32),
     }
 
@@ -116,7 +134,7 @@ def _contexts(classes: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.nda
 
 
 def _train_step(p: dict, squares: dict, unigram: np.ndarray, target: np.ndarray, near: np.ndarray, far: np.ndarray, draw: np.random.Generator) -> None:
-    noise = draw.choice(CLASSES, NOISE, p=unigram)
+    noise = draw.choice(len(unigram), NOISE, p=unigram)
     log_noise = np.log(NOISE * unigram + 1e-12).astype(np.float32)
     a, b = p["word"][near], p["word"][far]
     context = a * p["near"] + b * p["far"]
@@ -159,17 +177,18 @@ def _trained(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[p
 
 
 class Scorer:
-    """Tables of log-probabilities by preceding classes, from matrix products over the parameters."""
+    """Log-probabilities by preceding classes, with a table of normalising sums from matrix products over the parameters."""
 
     def __init__(self, p: dict[str, np.ndarray]) -> None:
-        self.near = (p["word"] * p["near"]) @ p["next"].T + p["bias"]
-        self.far = (p["word"] * p["far"]) @ p["next"].T
-        grown, self.total = np.exp(self.far), np.empty((CLASSES, CLASSES), np.float32)
-        for at in range(0, CLASSES, 128):
-            self.total[at : at + 128] = np.log(np.exp(self.near[at : at + 128]) @ grown.T)
+        self.near, self.far, self.next, self.bias = p["word"] * p["near"], p["word"] * p["far"], p["next"], p["bias"]
+        classes = len(self.bias)
+        grown, self.total = np.exp(self.far @ self.next.T).T, np.empty((classes, classes), np.float32)
+        for at in range(0, classes, 128):
+            self.total[at : at + 128] = np.log(np.exp(self.near[at : at + 128] @ self.next.T + self.bias) @ grown)
 
     def log10(self, target: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        return (self.near[near, target] + self.far[far, target] - self.total[near, far]).astype(np.float64) / np.log(10)
+        score = np.einsum("ij,ij->i", self.near[near] + self.far[far], self.next[target]) + self.bias[target]
+        return (score - self.total[near, far]).astype(np.float64) / np.log(10)
 
 
 def fit(texts: DataFrame, words: Vocabulary) -> Scorer:
@@ -186,7 +205,7 @@ def fit(texts: DataFrame, words: Vocabulary) -> Scorer:
 
 def _scored(batches: Iterator[pa.RecordBatch], words: Vocabulary, model: Scorer) -> Iterator[pa.RecordBatch]:
     """Sums over each text's frequent words; the others are handed on by hash."""
-    shared = np.log10(words.unigram()[0] * (words.tokens + words.distinct + 1))
+    of_class = np.log10(words.sizes)
     end = int(words.find(np.array([TEXT_END], np.uint64))[2][0])
     for batch in batches:
         parts: list[list[np.ndarray]] = [[] for _ in range(5)]
@@ -194,7 +213,7 @@ def _scored(batches: Iterator[pa.RecordBatch], words: Vocabulary, model: Scorer)
         for _, tokens, starts in _token_rows(batch.column("text")):
             here, counts, classes = words.find(tokens)
             logs = np.where(here, np.log10(counts + 1.0), 0.0)
-            neural = model.log10(classes, *_contexts(classes, starts, end)) + np.where(classes == 0, logs - shared, 0.0)
+            neural = model.log10(classes, *_contexts(classes, starts, end)) + np.where(classes < words.shared, logs - of_class[classes], 0.0)
             lengths = np.diff(np.append(starts, len(tokens)))
             known = np.add.reduceat(here.astype(np.int64), starts)
             for part, values in zip(parts, (lengths, known, np.add.reduceat(logs, starts), np.add.reduceat(neural, starts)), strict=False):

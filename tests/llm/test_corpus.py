@@ -54,11 +54,24 @@ def test_language_model_is_normalised_and_beats_word_counts(documents):
     want = sum(math.log10((counts[w] + 1) / total) for w in [*texts[2].lower().split(), ""])
     assert found[2].base_score == pytest.approx(want) and found[2].held_out and found[900].n_tokens == 1
     assert sum(r.score for r in found.values() if r.held_out) > sum(r.base_score for r in found.values() if r.held_out)
-    scorer = language_model.Scorer(language_model._start(np.full(language_model.CLASSES, 1 / language_model.CLASSES)))
-    every = np.arange(language_model.CLASSES)
+    scorer = language_model.Scorer(language_model._start(np.full(1024, 1 / 1024)))
+    every = np.arange(1024)
     assert (10 ** scorer.log10(every, np.full_like(every, 5), np.full_like(every, 9))).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_language_model_has_more_classes_for_more_words(spark):
+    classes = []
+    for n in (3_000, 30_000):
+        counts = spark.range(n).select(F.xxhash64("id").alias("word"), F.expr("1 + 1000000 div (id + 1)").alias("n"))
+        words = language_model.vocabulary(counts)
+        _, seen, of = words.find(words.words)
+        sizes = np.bincount(of, seen + 1, len(words.sizes))
+        sizes[: words.shared] += 1
+        assert (sizes == words.sizes).all()
+        classes.append(len(np.unique(of)))
+    assert 1024 < classes[0] < classes[1] - 200
+
+
 def test_pieces_equal_the_library_and_decode(documents):
     texts = [None, "", " ", "a", "  Two  blanks\n\nand lines\t.", "Größe 東京 🙂 naïve", "x" * 200, "The river, the river."]
     docs = documents([(i, t, "a") for i, t in enumerate(texts)] + [(7, texts[7], "a")])

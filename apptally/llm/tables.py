@@ -47,10 +47,15 @@ def most_frequent(counts: DataFrame, room: int) -> DataFrame:
     return counts.where(group >= least) if least is not None else counts.limit(0)
 
 
+def words(text: Column) -> Column:
+    """The runs of characters other than white space; null has none."""
+    blanks = F.translate(F.coalesce(text, F.lit("")), SPACES[1:], " " * 5)
+    return F.array_remove(F.split(blanks, " "), "")
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than white space; null counts 0."""
-    blanks = F.translate(F.coalesce(text, F.lit("")), SPACES[1:], " " * 5)
-    return F.size(F.array_remove(F.split(blanks, " "), "")).cast("long")
+    return F.size(words(text)).cast("long")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

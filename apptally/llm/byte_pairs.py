@@ -149,13 +149,19 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield first, block
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_col: str = "text") -> DataFrame:
+def _texts(ids: pa.Array, tokens: list[bytes]) -> pa.Array:
+    """The bytes that packed ids stand for; null ids give none."""
+    return pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in ids], pa.binary())
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_col: str = "text", decoded: bool = False) -> DataFrame:
     """The columns in `keep` and the `ids` of every whole text, packed as little-endian unsigned 32-bit integers.
 
     `numpy.frombuffer(ids, "<u4")` reads them. Special tokens in a text are
     ordinary text. A null or empty text has no ids. Repeated rows come back as
     often as they occur, other columns are left out, and an empty table gives
-    an empty one.
+    an empty one. With `decoded`, a column of that name holds the bytes that the
+    ids decode to, found in the same pass over the texts.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -163,10 +169,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], text_col: s
         encoder = Encoder(sent.value)
         for batch in batches:
             for first, texts in _blocks(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([batch.column("kept").slice(first, len(texts)), pa.array(encoder.encode(texts), pa.binary())], names=["kept", "ids"])
+                ids = pa.array(encoder.encode(texts), pa.binary())
+                found = [ids, _texts(ids, encoder.vocabulary.tokens)] if decoded else [ids]
+                yield pa.RecordBatch.from_arrays([batch.column("kept").slice(first, len(texts)), *found], names=["kept", *made])
 
+    made = ["ids", "decoded"] if decoded else ["ids"]
     rows = docs.select(F.struct(*keep).alias("kept"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(encoded, T.StructType([rows.schema["kept"], T.StructField("ids", T.BinaryType())])).select("kept.*", "ids")
+    return rows.mapInArrow(encoded, T.StructType([rows.schema["kept"], *(T.StructField(c, T.BinaryType()) for c in made)])).select("kept.*", *made)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataFrame:
@@ -174,10 +183,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataF
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = sent.value.__getitem__
         for rows in (batch.slice(first, 256) for batch in batches for first in range(0, batch.num_rows, 256)):
-            texts = [b"".join(map(token, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in rows.column("ids")]
-            yield pa.RecordBatch.from_arrays([rows.column("kept"), pa.array(texts, pa.binary())], names=["kept", "decoded"])
+            yield pa.RecordBatch.from_arrays([rows.column("kept"), _texts(rows.column("ids"), sent.value)], names=["kept", "decoded"])
 
     rows = encoded.select(F.struct(*keep).alias("kept"), "ids")
     return rows.mapInArrow(decoded, T.StructType([rows.schema["kept"], T.StructField("decoded", T.BinaryType())])).select("kept.*", "decoded")
@@ -185,7 +192,5 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataF
 
 def byte_encoded_documents(spark, folder: str) -> DataFrame:
     """Number and hash of the ids of all documents, with the hash of the bytes that they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = encode(documents(spark, folder), vocabulary, ["doc_id"])
-    decoded = decode(encoded, vocabulary, ["doc_id", "ids"])
-    return decoded.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = encode(documents(spark, folder), Vocabulary.load(), ["doc_id"], decoded=True)
+    return found.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

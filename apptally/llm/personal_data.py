@@ -109,7 +109,7 @@ _SHAPES = str.maketrans({**{c: "d" for c in "0123456789"}, **{c: "x" for c in "a
 
 def _shape(word: str) -> str:
     """Letters and digits by class: runs of up to four digits keep their length, other runs are shortened."""
-    shape = re.sub(r"[^dxX!-/:-@\[-`{-~]+", "x", word[:64].translate(_SHAPES))
+    shape = re.sub(r"[^dxX!-/:-@\[-`{-~]+", "x", word.translate(_SHAPES))
     return re.sub(r"d{5,}", "D", re.sub(r"[xX]{2,}", "x", shape))
 
 

@@ -236,21 +236,35 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: _Encoder) -> Iterator[p
         yield pa.RecordBatch.from_arrays([rows.column("kept"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out)))], names=["kept", "ids"])
 
 
-def encode(docs: DataFrame, pieces: Pieces, keep: list[str], text_col: str = "text") -> DataFrame:
+def _texts(ids: pa.ListArray, raw: list[bytes]) -> pa.Array:
+    """What lists of ids stand for, without the blank put before each text."""
+    ends = ids.offsets.to_numpy()
+    parts = [raw[i] for i in ids.values[ends[0] : ends[-1]].to_numpy().tolist()]
+    return pa.array([b"".join(parts[a:b])[1:].decode(errors="replace") for a, b in itertools.pairwise((ends - ends[0]).tolist())], pa.string())
+
+
+def encode(docs: DataFrame, pieces: Pieces, keep: list[str], text_col: str = "text", decoded: bool = False) -> DataFrame:
     """The columns in `keep` and the piece `ids` of every whole text.
 
     As the model expects, a blank is put before each text. A null or empty
     text has no ids. Repeated rows come back as often as they occur, and an
-    empty table gives an empty one.
+    empty table gives an empty one. With `decoded`, a column of that name holds
+    the text that the ids decode to, found in the same pass over the texts.
     """
     text = F.col(text_col).cast("string")
     text = F.when(F.length(text) > 0, F.concat(F.lit(" "), text)).otherwise("").alias("text")
     distinct = docs.select(text).mapInArrow(_distinct_units, "unit long, text string, n long").groupBy("unit").agg(F.first("text").alias("text"), F.sum("n").alias("n"))
     frequent = most_frequent(stored(distinct.where("n > 1"), "units"), SENT_UNITS)
     sent = docs.sparkSession.sparkContext.broadcast(_Encoder.build(encode_units(frequent, pieces).toArrow(), pieces))
+    raw = docs.sparkSession.sparkContext.broadcast(pieces.raw() if decoded else [])
+
+    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _encoded(found, sent.value):
+            yield rows.append_column("decoded", _texts(rows.column("ids"), raw.value)) if decoded else rows
+
     rows = docs.select(F.struct(*keep).alias("kept"), text)
-    schema = T.StructType([rows.schema["kept"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return rows.mapInArrow(lambda b: _encoded(b, sent.value), schema).select("kept.*", "ids")
+    made = [T.StructField("ids", T.ArrayType(T.IntegerType())), *([T.StructField("decoded", T.StringType())] if decoded else [])]
+    return rows.mapInArrow(batches, T.StructType([rows.schema["kept"], *made])).select("kept.*", *(f.name for f in made))
 
 
 def decode(encoded: DataFrame, pieces: Pieces, keep: list[str]) -> DataFrame:
@@ -258,13 +272,8 @@ def decode(encoded: DataFrame, pieces: Pieces, keep: list[str]) -> DataFrame:
     sent = encoded.sparkSession.sparkContext.broadcast(pieces.raw())
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = sent.value
         for rows in (batch.slice(first, 256) for batch in batches for first in range(0, batch.num_rows, 256)):
-            lists = rows.column("ids")
-            ends = lists.offsets.to_numpy()
-            parts = [raw[i] for i in lists.values[ends[0] : ends[-1]].to_numpy().tolist()]
-            found = [b"".join(parts[a:b])[1:].decode(errors="replace") for a, b in itertools.pairwise((ends - ends[0]).tolist())]
-            yield pa.RecordBatch.from_arrays([rows.column("kept"), pa.array(found, pa.string())], names=["kept", "text"])
+            yield pa.RecordBatch.from_arrays([rows.column("kept"), _texts(rows.column("ids"), sent.value)], names=["kept", "text"])
 
     rows = encoded.select(F.struct(*keep).alias("kept"), "ids")
     return rows.mapInArrow(texts, T.StructType([rows.schema["kept"], T.StructField("text", T.StringType())])).select("kept.*", "text")
@@ -273,6 +282,5 @@ def decode(encoded: DataFrame, pieces: Pieces, keep: list[str]) -> DataFrame:
 def encoded_documents(spark, folder: str) -> DataFrame:
     """All documents as piece ids, with the hash of the text that they decode to."""
     pieces = Pieces.load()
-    encoded = encode(documents(spark, folder), pieces, ["doc_id"])
-    decoded = decode(encoded.select("doc_id", "ids"), pieces, ["doc_id", "ids"])
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    found = encode(documents(spark, folder), pieces, ["doc_id"], decoded=True)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -15,11 +15,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from apptally.llm.tables import documents
+from apptally.llm.tables import documents, stored
 
 #: At most so many labelled rows of each label are fitted, each of at most so many characters.
 TOXIC_ROWS, ORDINARY_ROWS, ROW_CHARS = 1500, 3000, 20_000
@@ -117,40 +116,50 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
 _distances: dict[int, Distances] = {}
 
 
-def _scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    key = hash((model.toxic, model.ordinary))
-    if model.prior is None and key not in _distances:
-        _distances.clear()
-        _distances[key] = Distances(model.toxic, model.ordinary)
-    for batch in batches:
-        scores = [model.score(text.as_py() or "", _distances.get(key)) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(scores, pa.float64())], names=[*batch.schema.names[:-1], "score"])
+def text_score(text: Column, model: ToxicityModel) -> Column:
+    """Toxicity of a text from 0 to 1. Every word counts; a null text is empty and gets a score too."""
+    sent = SparkSession.active().sparkContext.broadcast(model)
 
+    @F.arrow_udf("double")
+    def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = sent.value
+        key = hash((model.toxic, model.ordinary))
+        if model.prior is None and key not in _distances:
+            _distances.clear()
+            _distances[key] = Distances(model.toxic, model.ordinary)
+        for batch in texts:
+            yield pa.array([model.score(text.as_py() or "", _distances.get(key)) for text in batch], pa.float64())
 
-def fit_labelled(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on a bounded sample of the documents that `labels` (doc_id, toxic) covers, chosen by a hash of the id."""
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= ROW_CHARS).join(known, "doc_id")
-    order = F.xxhash64("doc_id"), F.col("text")
-    sample = rows.where("toxic = 1").orderBy(*order).limit(TOXIC_ROWS).collect() + rows.where("toxic = 0").orderBy(*order).limit(ORDINARY_ROWS).collect()
-    return train([r.text for r in sample], [int(r.toxic) for r in sample])
+    # A filter on the score then reads it, rather than finding it once more.
+    return scores.asNondeterministic()(text.cast("string"))
 
 
-def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """`row` (the document with all its columns) and its toxicity `score` from 0 to 1.
+def fit_labelled(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on a bounded sample of the documents that `labels` (doc_id, toxic) covers, chosen by a hash of the id.
 
-    Every word of the text counts; a null text is empty and gets a score too.
+    Ids are drawn first, so only the texts of the sample are moved. Of rows that
+    share an id, the least text is taken. Texts of more than ROW_CHARS characters
+    are left out. Without labelled documents every score is 0.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
-    schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())])
-    return rows.mapInArrow(lambda b: _scores(b, sent.value), schema)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) / float(1 << 50)
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = stored(known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", draw), "labelled")
+    found = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    # A little more than the wanted share of each label is drawn, of which the first rows are taken.
+    few = lambda label, rows: known.where((F.col("toxic") == label) & (F.col("draw") <= (rows + 6 * rows**0.5) / found.get(label, 1))).orderBy("draw", "doc_id").limit(rows)
+    chosen = few(1, TOXIC_ROWS).unionByName(few(0, ORDINARY_ROWS)).select("doc_id", "toxic")
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where(F.length("text") <= ROW_CHARS)
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
+    rows = sorted(sample.collect())
+    return train([r.text for r in rows], [int(r.toxic) for r in rows])
 
 
-def _score_ids(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(lambda b: _scores(b, sent.value), T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))
+def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """`row` (the document with all its columns) and its toxicity `score`; an empty table gives an empty one.
+
+    Repeated rows are scored alike and each comes back.
+    """
+    return docs.select(F.struct("*").alias("row"), text_score(F.col(text_col), model).alias("score"))
 
 
 def toxic_documents(spark, folder: str) -> DataFrame:
@@ -158,5 +167,5 @@ def toxic_documents(spark, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out)
-    scored = _score_ids(docs, fit_labelled(docs, labels))
+    scored = docs.select("doc_id", text_score(F.col("text"), fit_labelled(docs, labels)).alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -1,8 +1,8 @@
 """64-bit hashes of words and word shingles for whole Arrow columns at a time.
 
 Words are runs of bytes other than white space, with A-Z lowered. A word's
-hash is a polynomial in its bytes, so one pass of array arithmetic hashes every
-word of many documents.
+hash adds up a scrambled number for each byte and its place in the word, so a
+few passes of array arithmetic hash every word of many documents.
 """
 
 from __future__ import annotations
@@ -19,22 +19,12 @@ _BYTES[65:91] = _BYTES[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTES[_SPACE] = 0
-_BASE = 0x9E3779B97F4A7C15
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
 _NEXT = 0xD6E8FEB86659FD93
 
 #: Documents are hashed together up to about so many bytes.
 SLICE_BYTES = 1 << 20
 
-_powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 2**64): np.ones(1, np.uint64)}
-
-
-def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
-        steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
-    return _powers[base][:n]
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads every input bit."""
@@ -63,8 +53,11 @@ def segment_hashes(part: np.ndarray, at: np.ndarray, values: np.ndarray) -> np.n
     """Hashes of the segments that begin at these places, from a value for each byte; zero values don't count."""
     if not len(at):
         return np.zeros(0, np.uint64)
-    sums = np.add.reduceat(values[part] * _power(_BASE, len(part)), at)
-    return mix(sums * _power(pow(_BASE, -1, 2**64), len(part))[at])
+    codes, at = values[part[at[0] :]], at - at[0]
+    places = np.arange(len(codes)) - np.repeat(at, np.diff(at, append=len(codes)))
+    terms = mix(codes + places.astype(np.uint64) * _PLACE)
+    terms[codes == 0] = 0
+    return mix(np.add.reduceat(terms, at))
 
 
 def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -32,6 +32,8 @@ def test_ids_equal_the_library_and_decode(documents, vocabulary, library):
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(texts[r.doc_id] or "")
     again = decode(encode(docs, vocabulary, ["doc_id", "n"]), vocabulary, ["doc_id"]).collect()
     assert len(again) == len(found) and all(r.decoded.decode() == (texts[r.doc_id] or "") for r in again)
+    both = encode(docs, vocabulary, ["doc_id"], decoded=True).collect()
+    assert {(r.doc_id, r.ids, r.decoded.decode()) for r in both} == {(r.doc_id, r.ids, texts[r.doc_id] or "") for r in found}
     assert encode(docs.limit(0), vocabulary, ["doc_id"]).count() == 0
 
 

@@ -44,6 +44,19 @@ def test_toxicity_holds_on_unseen_texts(documents):
     assert toxicity.train([], []).score("text", None) == 0.0
 
 
+def test_toxicity_is_fitted_on_texts_found_by_their_ids(spark, documents):
+    """The marked words are invented; two texts share an id, some have no label."""
+    draw = random.Random(14)
+    rows = [(i, prose(draw, 40) + (" grumblort snarkwit" if i % 3 == 0 else ""), "a") for i in range(300)]
+    docs = documents([*rows, (3, "another text", "a"), (None, None, "a")])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0) if i % 7 else None) for i in range(0, 400)], "doc_id long, toxic int")
+    scored = toxicity.score(docs, toxicity.fit_labelled(docs, labels)).select("row.*", "score")
+    assert {r.doc_id for r in scored.where("score >= 0.7").collect()} == set(range(0, 300, 3))
+    assert scored.columns == [*docs.columns, "score"] and scored.count() == docs.count()
+    nothing = toxicity.fit_labelled(docs.limit(0), labels)
+    assert toxicity.score(docs, nothing).where("score > 0").count() == toxicity.score(docs.limit(0), nothing).count() == 0
+
+
 def test_language_model_is_normalised_and_beats_word_counts(documents):
     draw = random.Random(6)
     texts = [" ".join(w for _ in range(30) for w in draw.choice([["red", "fox"], ["blue", "Bird"], ["old", "tree"]])) for _ in range(300)]
@@ -81,6 +94,9 @@ def test_pieces_equal_the_library_and_decode(documents):
     rows = encoded.collect()
     assert len(rows) == 9 and all(list(r.ids) == library.encode(texts[r.doc_id] or "") for r in rows)
     assert all(r.text == (texts[r.doc_id] or "") for r in sentence_pieces.decode(encoded, pieces, ["doc_id"]).collect())
+    both = sentence_pieces.encode(docs, pieces, ["doc_id"], decoded=True).collect()
+    assert sorted((r.doc_id, r.ids, r.decoded) for r in both) == sorted((r.doc_id, r.ids, texts[r.doc_id] or "") for r in rows)
+    assert sentence_pieces.encode(docs.limit(0), pieces, ["doc_id"], decoded=True).count() == 0
 
 
 def test_long_words_are_encoded_whole(documents):
@@ -117,6 +133,9 @@ def test_spans(documents):
     found = {r.doc_id: [(s.kind, text[s.start : s.end], s.base) for s in r.spans] for r in personal_data.personal_data(docs).collect()}
     assert [x for x in found[1] if x[2]] == [("email", "x@a.b", True), ("ip", "1.2.3.4", True), ("card", "4111 1111 1111 1111", True), ("phone", "+49 (30) 5550-1234", True)]
     assert ("phone", "0151 5550 1234", False) in found[1] and not found[2] and not found[3]
+    address = "n" * 90 + "@localhost"
+    late = personal_data.personal_data(documents([(1, f"mail {address} now", "a")])).first().spans
+    assert [(s.kind, s.start, s.end) for s in late] == [("email", 5, 5 + len(address))]
     key = "ghp_" + "a1B2c3D4e5F6g7H8i9J0" + "k1L2m3N4o5P6q7R8"
     text = f'Token: "abcdefgh1" AKIA{"Q7" * 8} {"0a" * 16} {key} some-long-file-name-of-2024.html'
     found = secrets.secrets(documents([(1, text, "a"), (2, None, "a")])).collect()

@@ -77,6 +77,13 @@ def test_few_words_alone_in_a_slice(documents):
     assert [(r.doc_id, r.n_shingles, r.component_id) for r in found] == [(1, 1, 1)]
 
 
+def test_long_words_of_two_letters_differ(documents):
+    """Words in which the letters follow the parity of their place's bits: polynomial hashes of them collide."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    docs = documents([(1, one, "a"), (2, one.translate(str.maketrans("ab", "ba")), "a"), (3, one.upper(), "a")])
+    assert sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()) == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_empty_tables(documents):
     docs = documents([])
     assert exact_duplicates(docs).count() == without_copies(docs).count() == near_duplicates(docs).count() == 0

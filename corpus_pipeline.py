@@ -27,17 +27,27 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies; rows without an id stay."""
-    found = near_duplicates.near_duplicates(docs)
-    dropped = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "dropped")
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest id of each group of near copies; rows without an id stay.
+
+    Different texts that share an id are different documents.
+    """
+    row = unused(docs, "row")
+    numbered = docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text"))))
+    found = near_duplicates.near_duplicates(numbered, row)
+    dropped = stored(found.where(F.col(row) != F.col("component_id")).select(row).distinct(), "dropped")
+    return numbered.join(small_side(dropped), row, "left_anti").select(docs.columns)
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """The name, made longer until no column has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats and drops documents so that the sources' words stand in the wanted proportion."""
-    size = "words"
-    while size in docs.columns:
-        size += "_"
+    size = unused(docs, "words")
     sized = docs.withColumn(size, word_count(F.col("text")))
     mixed = mixing.mix(sized, mixing.alternating_weights(docs), size)
     copies = mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))

@@ -20,10 +20,14 @@ def seeded_int(seed: int, row: Column, salt: str) -> Column:
     return F.abs(F.xxhash64(F.lit(seed), row, F.lit(salt)) % F.lit(2_147_483_647))
 
 
-def seeded_choice(seed: int, row: Column, salt: str, values: list[str]) -> Column:
-    """Pick one of ``values`` (repeats give weights) by a seeded hash."""
-    idx = (seeded_int(seed, row, salt) % F.lit(len(values)) + 1).cast("int")
-    return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
+def seeded_profile(seed: int, row: Column, salt: str, fields: list[str], rows: list[tuple]) -> Column:
+    """Draw one of ``rows`` as a struct of ``fields``; each row begins with its weight."""
+    draw = seeded_int(seed, row, salt) % F.lit(sum(weight for weight, *_ in rows))
+    picked, below = F, 0
+    for weight, *values in rows:
+        below += weight
+        picked = picked.when(draw < below, F.struct(*(F.lit(v).alias(f) for f, v in zip(fields, values, strict=True))))
+    return picked
 
 
 def seeded_uuid(seed: int, row: Column, salt: str) -> Column:

@@ -99,9 +99,9 @@ def conform(
 
 
 def accepted(checked: DataFrame, spec: schemas.TableSpec, keep_flags: bool = False) -> DataFrame:
-    """The rows to store, with the table's columns."""
+    """The rows to store, with the table's columns; with ``keep_flags`` also those that only the store uses."""
     kept = checked.where(F.col("reason").isNull())
-    names = list(spec.names)
+    names = [*spec.names, *(f.name for f in spec.hidden if keep_flags and f.name in checked.columns)]
     if keep_flags and "arrived_late" in checked.columns:
         names.append("arrived_late")
     return kept.select(*names)

@@ -3,7 +3,8 @@
 A session is reported several times while it is open and when it closes.
 Per month (``ym``), app and session the version with the greatest
 ``ended_at`` wins, an open version (NULL ``ended_at``) loses to any closed
-one, and among equal end times the latest arrival (greatest ``seq``) wins.
+one, and among equal end times the latest arrival (greatest ``seq``, then
+``arrival`` where versions have it) wins.
 
 The winner is chosen with ``max_by`` in a grouped aggregation rather than a
 ranking window: the aggregation is partial on the map side, so a key with
@@ -13,7 +14,7 @@ instead of being sorted whole in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptally import schemas
@@ -23,12 +24,13 @@ KEY = ("ym", "app_id", "session_id")
 OUTPUT = tuple(schemas.SESSIONS.names) + ("ym",)
 
 
-def version_order():
+def version_order(versions: DataFrame) -> Column:
     """The ordering of versions: closed beats open, later end, later arrival."""
     return F.struct(
         F.col("ended_at").isNotNull().alias("closed"),
         F.col("ended_at").alias("ended_at"),
         F.col("seq").alias("seq"),
+        *(["arrival"] if "arrival" in versions.columns else []),
     )
 
 
@@ -38,12 +40,13 @@ def with_month(versions: DataFrame) -> DataFrame:
     return versions.withColumn("ym", year_month("date"))
 
 
-def latest_sessions(versions: DataFrame) -> DataFrame:
-    """One whole row per (ym, app_id, session_id): the winning version."""
+def latest_sessions(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One whole row per (ym, app_id, session_id): the winning version, with its columns in ``keep``."""
     v = with_month(versions)
-    payload = [c for c in OUTPUT if c not in KEY]
-    picked = v.groupBy(*KEY).agg(F.max_by(F.struct(*payload), version_order()).alias("w"))
-    return picked.select(*[F.col(f"w.{c}").alias(c) if c not in KEY else F.col(c) for c in OUTPUT])
+    columns = [*OUTPUT, *keep]
+    payload = [c for c in columns if c not in KEY]
+    picked = v.groupBy(*KEY).agg(F.max_by(F.struct(*payload), version_order(v)).alias("w"))
+    return picked.select(*[F.col(f"w.{c}").alias(c) if c not in KEY else F.col(c) for c in columns])
 
 
 def superseded_months(versions: DataFrame) -> DataFrame:

@@ -107,24 +107,40 @@ def ingest_json_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     return store.rows("events", batch_id=batch)
 
 
-# What the record report shows of every table; NULL where a table has no such column.
+# What the record reports show of every table; NULL where a table has no such column.
 RECORD_COLUMNS = ("received_at", "event_id", "event_value", "ended_at", "path", "severity")
 
 
+def _record_values(target: str) -> dict[str, str]:
+    spec = ing.SPEC_OF[target]
+    same = ("app_id", "session_id", "user_id", "date", *(c for c in RECORD_COLUMNS if c in spec.names))
+    return {"at": spec.time_column} | {c: c for c in same}
+
+
+def _union_of_tables(parts: list[DataFrame], first: tuple[str, ...]) -> DataFrame:
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part, allowMissingColumns=True)
+    return report.select(*first, "app_id", "session_id", "user_id", "at", "date", *RECORD_COLUMNS)
+
+
 def ingest_json_records(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store JSON lines posted to any of the four tables; one row per record
     with what was stored, or why it was quarantined."""
     store = new_store(spark, "ingest_json_records")
     payloads = spark.read.parquet(f"{raw_dir}/record_payloads.parquet")
-    report = None
+    parts = []
     for target, checked in ing.ingest_records(store, payloads, f"{_run_id()}-records").items():
-        spec = ing.SPEC_OF[target]
-        shown = {"app_id": "app_id", "session_id": "session_id", "user_id": "user_id", "at": spec.time_column, "date": "date"}
-        shown |= {c: c for c in RECORD_COLUMNS if c in spec.names}
-        values = [F.when(F.col("reason").isNull(), F.col(c)).alias(name) for name, c in shown.items()]
-        rows = checked.select("payload_id", "line", "target_table", "reason", *values)
-        report = rows if report is None else report.unionByName(rows, allowMissingColumns=True)
-    return report.select("payload_id", "line", "target_table", "reason", "app_id", "session_id", "user_id", "at", "date", *RECORD_COLUMNS)
+        values = [F.when(F.col("reason").isNull(), F.col(c)).alias(name) for name, c in _record_values(target).items()]
+        parts.append(checked.select("payload_id", "line", "target_table", "reason", *values))
+    return _union_of_tables(parts, ("payload_id", "line", "target_table", "reason"))
+
+
+def stored_records(store: Store) -> DataFrame:
+    """What the four tables show: every event, page view and error, and the latest version of each session."""
+    shown = {t: store.rows(t) for t in ing.SPEC_OF} | {"sessions": latest_sessions(store.read("sessions", hidden=True))}
+    parts = [rows.select(F.lit(t).alias("target_table"), *(F.col(c).alias(name) for name, c in _record_values(t).items())) for t, rows in shown.items()]
+    return _union_of_tables(parts, ("target_table",))
 
 
 def ingest_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -427,7 +443,7 @@ def register_report_views(store: Store) -> list[str]:
         "v_top_events": reports.top_events(store.read("event_daily_agg")),
         "v_acquisition": reports.acquisition(events),
         "v_retention_7d": reports.retention_7d(events),
-        "latest_sessions": latest_sessions(store.read("sessions")),
+        "latest_sessions": latest_sessions(store.read("sessions", hidden=True)),
         "v_error_bursts": reports.error_bursts(store.rows("errors")),
     }
     for name, df in views.items():

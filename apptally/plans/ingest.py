@@ -128,19 +128,28 @@ def ingest(store: Store, source_table: str, raw: DataFrame, batch_id: str, with_
             checked.unpersist()
 
 
-def ingest_records(store: Store, payloads: DataFrame, batch_id: str) -> dict[str, DataFrame]:
-    """Ingest bodies of JSON lines posted to any of the four tables as one batch of each.
+def checked_records(payloads: DataFrame) -> dict[str, DataFrame]:
+    """The records of bodies of JSON lines by the table they are for, each with its quarantine reason.
 
-    Returns each table's checked records. They are written once, so that ids
-    given to records without one are the same in every table and in the result.
-    Bodies for an unknown table are quarantined with those of the events.
+    Bodies for an unknown table are checked, and so rejected, with those of the events.
     """
-    checked = {}
+    found = {}
     for target, spec in SPEC_OF.items():
         own = F.col("target_table") == target
         if target == "events":
             own = F.coalesce(~F.col("target_table").isin(*(t for t in SPEC_OF if t != target)), F.lit(True))
-        rows = check_records(payloads.where(own), spec)
+        found[target] = check_records(payloads.where(own), spec)
+    return found
+
+
+def ingest_records(store: Store, payloads: DataFrame, batch_id: str) -> dict[str, DataFrame]:
+    """Ingest bodies of JSON lines posted to any of the four tables as one batch of each.
+
+    Returns each table's checked records. They are written once, so that ids
+    given to records without one are the same in every table and in the result.
+    """
+    checked = checked_records(payloads)
+    for target, rows in checked.items():
         path = f"{store.root}/_parsed/{batch_id}-{target}-{uuid.uuid4().hex}"
         rows.write.parquet(path)
         checked[target] = store.spark.read.schema(rows.schema).parquet(path)

@@ -93,7 +93,7 @@ def _compacted_content(store: Store, table: str, seen: dict[int, set[str]]) -> D
         merged = merge_partials(rows.drop("batch_id"), table)
         return merged.withColumn("ym", F.year("date") * 100 + F.month("date")).withColumn("batch_id", F.lit(COMPACTED))
     if table == "sessions":
-        return latest_sessions(rows).withColumn("batch_id", F.lit(COMPACTED))
+        return latest_sessions(rows, keep=("arrival",)).withColumn("batch_id", F.lit(COMPACTED))
     return rows.withColumn("batch_id", F.lit(COMPACTED))
 
 
@@ -122,8 +122,7 @@ def compact(store: Store, table: str, target_file_bytes: int = TARGET_FILE_BYTES
     with store.writer_lock(table):
         seen = store.settled_listing(table, months)
         content = _compacted_content(store, table, seen)
-        store.note_folded(table, seen, COMPACTED)
-        store.replace_months(table, content, months, seen, store.files_for(table, months, target_file_bytes))
+        store.replace_months(table, content, months, seen, store.files_for(table, months, target_file_bytes), merged_into=COMPACTED)
     return months
 
 
@@ -173,9 +172,8 @@ def compact_sessions(store: Store) -> list[int]:
         return []
     with store.writer_lock("sessions"):
         seen = store.settled_listing("sessions", months)
-        content = latest_sessions(store.read_batches("sessions", seen)).withColumn("batch_id", F.lit(COMPACTED))
-        store.note_folded("sessions", seen, COMPACTED)
-        store.replace_months("sessions", content, months, seen, store.files_for("sessions", months))
+        content = latest_sessions(store.read_batches("sessions", seen), keep=("arrival",)).withColumn("batch_id", F.lit(COMPACTED))
+        store.replace_months("sessions", content, months, seen, store.files_for("sessions", months), merged_into=COMPACTED)
     return months
 
 
@@ -193,9 +191,8 @@ def upsert_sessions(store: Store, versions: DataFrame) -> list[int]:
     with store.writer_lock("sessions"):
         seen = store.settled_listing("sessions", months)
         current = store.read_batches("sessions", seen).drop("batch_id")
-        store.note_folded("sessions", seen, COMPACTED)
-        merged = latest_sessions(current.unionByName(batch.select(*current.columns)))
-        store.replace_months("sessions", merged.withColumn("batch_id", F.lit(COMPACTED)), months, seen)
+        merged = latest_sessions(current.unionByName(batch, allowMissingColumns=True), keep=("arrival",))
+        store.replace_months("sessions", merged.withColumn("batch_id", F.lit(COMPACTED)), months, seen, merged_into=COMPACTED)
     return months
 
 
@@ -246,7 +243,7 @@ def snapshot(store: Store, dest_root: str, as_of: dt.datetime, tables=schemas.DA
         raise FileExistsError(f"snapshot {path} already exists")
     for t in tables:
         (
-            store.read(t)
+            store.read(t, hidden=True)
             .write.mode("errorifexists")
             .option("compression", "gzip")
             .partitionBy(*schemas.PARTITION_COLUMNS)
@@ -256,8 +253,10 @@ def snapshot(store: Store, dest_root: str, as_of: dt.datetime, tables=schemas.DA
     return path
 
 
-def read_snapshot(store: Store, path: str, table: str) -> DataFrame:
-    return store.spark.read.schema(schemas.STORED[table].stored_schema).parquet(f"{path}/{table}")
+def read_snapshot(store: Store, path: str, table: str, hidden: bool = False) -> DataFrame:
+    spec = schemas.STORED[table]
+    copy = store.spark.read.schema(spec.stored_schema).parquet(f"{path}/{table}")
+    return copy if hidden else copy.drop(*(f.name for f in spec.hidden))
 
 
 def restore(store: Store, path: str, tables=schemas.DATA_TABLES) -> None:
@@ -265,7 +264,7 @@ def restore(store: Store, path: str, tables=schemas.DATA_TABLES) -> None:
     the old table stays readable."""
     for t in tables:
         with store.writer_lock(t):
-            store.replace_table(t, read_snapshot(store, path, t))
+            store.replace_table(t, read_snapshot(store, path, t, hidden=True))
 
 
 def compare_tables(left: dict[str, DataFrame], right: dict[str, DataFrame], left_label: str, right_label: str) -> DataFrame:

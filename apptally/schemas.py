@@ -43,6 +43,8 @@ class TableSpec:
     lifetime_years: int | None
     raw_table: str | None = None
     extra: dict = field(default_factory=dict)
+    # Stored beside the table's own columns and read only on request.
+    hidden: tuple[T.StructField, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -59,7 +61,7 @@ class TableSpec:
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType(
-            list(self.schema.fields)
+            [*self.schema.fields, *self.hidden]
             + [T.StructField("ym", T.IntegerType(), True), T.StructField("batch_id", T.StringType(), True)]
         )
 
@@ -157,6 +159,8 @@ SESSIONS = TableSpec(
     lifetime_years=2,
     # Session counters are unsigned 32-bit in the data model.
     extra={"range_checked": ("duration_seconds", "page_view_count", "event_count"), "max_value": 4294967295},
+    # When and where in a delivery a version posted as JSON arrived; such versions have no seq.
+    hidden=(T.StructField("arrival", S, True),),
 )
 
 PAGE_VIEWS = TableSpec(
@@ -264,6 +268,9 @@ PAYLOADS_SCHEMA = T.StructType(
     ]
 )
 
+# Bodies of JSON lines, each posted to one of the four tables.
+RECORD_PAYLOADS_SCHEMA = T.StructType([T.StructField("payload_id", S, True), T.StructField("received_at", TS, True), T.StructField("target_table", S, True), T.StructField("body", S, True)])
+
 
 def raw_schema(spec: TableSpec) -> T.StructType:
     """Schema of the raw delivery that feeds ``spec``: its input columns."""

@@ -15,8 +15,9 @@ class FileSystem:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._IOUtils = jvm.org.apache.commons.io.IOUtils
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(root).getFileSystem(conf)
+        self._FileUtil = jvm.org.apache.hadoop.fs.FileUtil
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(root).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
@@ -55,6 +56,10 @@ class FileSystem:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
+    def copy(self, src: str, dst: str) -> None:
+        """Copy a small file."""
+        self._FileUtil.copy(self._fs, self._Path(src), self._fs, self._Path(dst), False, self._conf)
+
     def create_marker(self, path: str) -> bool:
         """Create an empty file and its folder; False if the file already exists (atomic on HDFS)."""
         try:

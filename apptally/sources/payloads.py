@@ -150,6 +150,7 @@ def check_records(payloads: DataFrame, spec: schemas.TableSpec) -> DataFrame:
     Each non-blank line is one record for the body's ``target_table``;
     ``line`` is its place in the body from 1, blank lines counted. Every body
     given is read as ``spec``; one posted to another table is ``unknown_table``.
+    ``arrival`` sorts records by the time their body came, its id and the line.
     """
     lines = payloads.select("payload_id", "target_table", F.col("received_at").alias("posted_at"), F.posexplode(F.split("body", r"\r?\n")).alias("at", "text"))
     fields = T.StructType([T.StructField(c.name, T.StringType()) for c in spec.input_columns])
@@ -159,6 +160,8 @@ def check_records(payloads: DataFrame, spec: schemas.TableSpec) -> DataFrame:
     values = {c.name: _converted(F.col(f"f.{c.name}"), c) for c in spec.input_columns}
     if "received_at" in values:
         values["received_at"] = F.coalesce(values["received_at"], F.col("posted_at"))
+    if "seq" in values:
+        values["seq"] = F.lit(None).cast("long")
     time = F.col(f"f.{spec.time_column}")
     hint = (
         F.when(~F.col("target_table").eqNullSafe(F.lit(spec.name)), F.lit("unknown_table"))
@@ -166,8 +169,10 @@ def check_records(payloads: DataFrame, spec: schemas.TableSpec) -> DataFrame:
         .when(time.isNull(), F.lit("missing_time"))
         .when(parse_utc_time(time).isNull(), F.lit("bad_time"))
     )
+    # Character 0 sorts before all others, so an id comes before a longer one that begins with it.
+    arrival = F.concat(F.lpad(F.unix_micros("posted_at").cast("string"), 20, "0"), "payload_id", F.lit("\0"), F.lpad((F.col("at") + 1).cast("string"), 10, "0"))
     typed = records.select(
         *(v.alias(name) for name, v in values.items()), hint.alias("_hint"), F.col("text").alias("_text"),
-        F.col("payload_id").alias("_payload"), (F.col("at") + 1).cast("long").alias("line"), "target_table",
+        F.col("payload_id").alias("_payload"), (F.col("at") + 1).cast("long").alias("line"), "target_table", arrival.alias("arrival"),
     )
-    return conform(typed, spec, reason_hint=F.col("_hint"), record=F.col("_text"), payload_id=F.col("_payload"), keep=("line", "target_table"))
+    return conform(typed, spec, reason_hint=F.col("_hint"), record=F.col("_text"), payload_id=F.col("_payload"), keep=("line", "target_table", "arrival"))

@@ -23,10 +23,11 @@ import datetime as dt
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from apptally import schemas
 from apptally.functions.calendar import year_month
@@ -74,7 +75,25 @@ class Store:
         """Whether the table holds any partition folder (a cheap listing of
         its top level, not of every file)."""
         first = "source_table=" if table == "quarantine" else "ym="
-        return any(n.startswith(first) for n in self.fs.list_dirs(self.path(table)))
+        return any(n.startswith(first) for n in self.fs.list_dirs(self.folder(table)))
+
+    def folder(self, table: str) -> str:
+        """Where the table lies now.
+
+        A job that replaces a table and is killed after it has set the old one
+        aside leaves none in place; the old one is then the table.
+        """
+        live = self.path(table)
+        if not self.fs.exists(live):
+            for token in self.fs.list_dirs(f"{self.root}/_retired"):
+                if self.fs.exists(f"{self.root}/_staging/{token}/{table}") and self.fs.exists(aside := f"{self.root}/_retired/{token}/{table}"):
+                    return aside
+        return live
+
+    def put_back(self, table: str) -> None:
+        """Put a table that a killed job has set aside in its place again, so that it can be written."""
+        if (aside := self.folder(table)) != self.path(table):
+            self.fs.rename(aside, self.path(table))
 
     # -- writing --------------------------------------------------------------
 
@@ -91,7 +110,7 @@ class Store:
         input; rows are then sorted on the table's sort key within files.
         """
         spec = schemas.STORED[table]
-        cols = [F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns]
+        cols = _table_columns(spec, df)
         if table == "quarantine":
             out = df.select(*cols, F.lit(batch_id).alias("batch_id"))
             return out.hint("rebalance", "source_table").sortWithinPartitions("source_table", "reason")
@@ -125,8 +144,7 @@ class Store:
         over the month's files; each file is then sorted on the sort key.
         """
         spec = schemas.STORED[table]
-        cols = [F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns]
-        out = self._with_storage_columns(df, cols, None)
+        out = self._with_storage_columns(df, _table_columns(spec, df), None)
         counts = F.create_map(*[x for m, k in sorted(files_per_month.items()) for x in (F.lit(m), F.lit(k))])
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spec.sort_key]), counts[F.col("ym")].cast("long"))
         total = max(1, sum(files_per_month.values()))
@@ -140,6 +158,7 @@ class Store:
         longer be told apart, so writing it again is refused.
         """
         _check_batch_id(batch_id)
+        self.put_back(table)
         self.refuse_folded([table], batch_id)
         before = self._batch_files(table, batch_id)
         (
@@ -156,6 +175,22 @@ class Store:
             if after.get(part) == files:
                 self.fs.rename(f"{self.path(table)}/{part}", f"{self.path(table)}/_retired/{token}/{part}")
 
+    def write_schema(self, table: str) -> None:
+        """Put a Parquet file without rows beside the months, from which Spark reads the table's columns.
+
+        SQL that names the folder then works on an empty table too.
+        """
+        schema_file = f"{self.path(table)}/_common_metadata"
+        self.put_back(table)
+        if self.fs.exists(schema_file):
+            return
+        staging = f"{self.path(table)}/_staging/{uuid.uuid4().hex[:12]}"
+        columns = [f for f in schemas.STORED[table].stored_schema if f.name != "batch_id"]
+        self.spark.createDataFrame([], T.StructType(columns)).coalesce(1).write.parquet(staging)
+        part = next(n for n in self.fs.list_files(staging) if n.endswith(".parquet"))
+        self.fs.rename(f"{staging}/{part}", schema_file)
+        self.fs.remove_own(staging)
+
     def refuse_folded(self, tables: list[str], batch_id: str) -> None:
         for table in tables:
             if batch_id in self.notes(table).get("folded", []):
@@ -174,17 +209,18 @@ class Store:
         start: dt.date | str | None = None,
         end: dt.date | str | None = None,
         batch_id: str | None = None,
+        hidden: bool = False,
     ) -> DataFrame:
         """Scan a stored table, optionally bounded by inclusive dates.
 
         Date bounds become ``ym`` bounds as well, so only the months in range
-        are listed and read.
+        are listed and read. With ``hidden`` the table's hidden columns come too.
         """
         spec = schemas.STORED[table]
         schema = spec.stored_schema if table != "quarantine" else _quarantine_schema()
         if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(table))
+            return self.spark.createDataFrame([], schema).drop(*(() if hidden else (f.name for f in spec.hidden)))
+        df = self.spark.read.schema(schema).parquet(self.folder(table))
         if start is not None:
             s = _as_date(start)
             df = df.where((F.col("ym") >= _ym_of(s)) & (F.col("date") >= F.lit(s)))
@@ -193,7 +229,7 @@ class Store:
             df = df.where((F.col("ym") <= _ym_of(e)) & (F.col("date") <= F.lit(e)))
         if batch_id is not None:
             df = df.where(F.col("batch_id") == batch_id)
-        return df
+        return df if hidden else df.drop(*(f.name for f in spec.hidden))
 
     def rows(self, table: str, **kw) -> DataFrame:
         """Like :meth:`read` but without the storage columns."""
@@ -209,6 +245,7 @@ class Store:
             raise RuntimeError(f"table {table} is being rewritten by {self.fs.read_text(marker) or 'another job'} ({marker})")
         try:
             self.fs.write_text(marker, f"{self.spark.sparkContext.applicationId} since {dt.datetime.now(dt.UTC):%Y-%m-%d %H:%M:%S} UTC")
+            self.put_back(table)
             yield
         finally:
             self.fs.remove_own(marker)
@@ -227,24 +264,19 @@ class Store:
         return {m: every.get(m, set()) - set(last.values()) for m in (months if months is not None else every)}
 
     def read_batches(self, table: str, listing: dict[int, set[str]]) -> DataFrame:
-        """The rows of exactly the listed batches."""
+        """The rows of exactly the listed batches, with hidden columns."""
         wanted = F.lit(False)
         for month, batches in listing.items():
             if batches:
                 wanted = wanted | ((F.col("ym") == month) & F.col("batch_id").isin(sorted(batches)))
-        return self.read(table).where(wanted)
-
-    def note_folded(self, table: str, listing: dict[int, set[str]], into: str) -> None:
-        """Remember which batches a rewrite has merged."""
-        folded = set(self.notes(table).get("folded", [])).union(*listing.values()) - {into}
-        self.note(table, "folded", sorted(folded))
+        return self.read(table, hidden=True).where(wanted)
 
     def batch_listing(self, table: str, months: list[int] | None = None) -> dict[int, set[str]]:
         """The committed batches of each month, as seen now."""
         return {m: set(self.batches(table, m)) for m in (months if months is not None else self.months(table))}
 
-    def _move_all(self, moves: Iterable[tuple[str, str]]) -> None:
-        """Rename one after another; if one fails, undo those before it."""
+    def _move_all(self, moves: Iterable[tuple[str, str]], undone: Callable[[], None] = lambda: None) -> None:
+        """Rename one after another; if one fails, undo those before it and call ``undone``."""
         done = []
         try:
             for src, dst in moves:
@@ -253,6 +285,7 @@ class Store:
         except BaseException:
             for src, dst in reversed(done):
                 self.fs.rename(dst, src)
+            undone()
             raise
 
     def replace_months(
@@ -262,6 +295,7 @@ class Store:
         months: list[int],
         read_batches: dict[int, set[str]] | None = None,
         files_per_month: dict[int, int] | None = None,
+        merged_into: str | None = None,
     ) -> None:
         """Swap in new content for whole months.
 
@@ -273,6 +307,8 @@ class Store:
         carried over into the new month unchanged rather than set aside.
         ``files_per_month`` (see :meth:`files_for`) fixes how many files
         each month is written as; without it adaptive execution decides.
+        ``merged_into`` names the batch that now holds the rows of those in
+        ``read_batches``: they can't be replaced any more, unless the swap fails.
         """
         if not months:
             return
@@ -300,7 +336,10 @@ class Store:
                 if self.fs.exists(staged):
                     yield staged, live
 
-        self._move_all(moves())
+        folded = self.notes(table).get("folded", [])
+        if merged_into:
+            self.note(table, "folded", sorted(set(folded).union(*(read_batches or {}).values()) - {merged_into}))
+        self._move_all(moves(), lambda: self.note(table, "folded", folded) if merged_into else None)
         self.fs.remove_own(staging)
 
     def replace_table(self, table: str, df: DataFrame) -> None:
@@ -310,6 +349,8 @@ class Store:
         writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         writer.partitionBy(*self._partition_columns(table)).parquet(staging)
         live = self.path(table)
+        if self.fs.exists(f"{live}/_common_metadata"):
+            self.fs.copy(f"{live}/_common_metadata", f"{staging}/_common_metadata")
         old = [(live, f"{self.root}/_retired/{token}/{table}")] if self.fs.exists(live) else []
         self._move_all([*old, (staging, live)])
         self.fs.remove_own(f"{self.root}/_staging/{token}")
@@ -335,9 +376,12 @@ class Store:
         return list(tables)
 
 
-def _quarantine_schema():
-    from pyspark.sql import types as T
+def _table_columns(spec: schemas.TableSpec, df: DataFrame) -> list:
+    own = [F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns]
+    return own + [(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in spec.hidden]
+
 
+def _quarantine_schema():
     return T.StructType(list(schemas.QUARANTINE.schema.fields) + [T.StructField("batch_id", T.StringType(), True)])
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from apptally import schemas
-from apptally.plans.ingest import TARGET_OF, check, store_checked
+from apptally.plans.ingest import check, checked_records, store_checked
 from apptally.sources.fs import FileSystem
 from apptally.sources.storage import Store
 
@@ -30,6 +30,7 @@ _RAW_SCHEMAS = {
     "page_views": schemas.raw_schema(schemas.PAGE_VIEWS),
     "app_errors": schemas.raw_schema(schemas.ERRORS),
     "event_payloads": schemas.PAYLOADS_SCHEMA,
+    "record_payloads": schemas.RECORD_PAYLOADS_SCHEMA,
 }
 
 
@@ -56,9 +57,20 @@ def micro_batch_writer(store: Store, source_table: str, name: str, checkpoint: s
     def write(batch: DataFrame, epoch_id: int) -> None:
         if not names:
             names.append(f"{name}-{query_id(store.spark, checkpoint)}" if checkpoint else name)
-        checked = check(source_table, batch).persist(StorageLevel.MEMORY_AND_DISK)
+        if source_table != "record_payloads":
+            store_once(check(source_table, batch), batch_id_of(names[0], epoch_id))
+            return
+        bodies = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store_checked(store, source_table, checked, batch_id_of(names[0], epoch_id))
+            for target, checked in checked_records(bodies).items():
+                store_once(checked, batch_id_of(f"{names[0]}-{target}", epoch_id), target)
+        finally:
+            bodies.unpersist()
+
+    def store_once(checked: DataFrame, batch_id: str, target: str | None = None) -> None:
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store_checked(store, source_table, checked, batch_id, target=target)
         finally:
             checked.unpersist()
 
@@ -83,7 +95,7 @@ def start_ingest_stream(
     again with the same checkpoint it continues where it stopped. Otherwise
     it runs until stopped, triggering every ``processing_time``.
     """
-    if source_table not in TARGET_OF:
+    if source_table not in _RAW_SCHEMAS:
         raise ValueError(f"unknown source table {source_table!r}")
     name = name or f"ingest_{source_table}"
     reader = spark.readStream.schema(_RAW_SCHEMAS[source_table])

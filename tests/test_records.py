@@ -1,10 +1,13 @@
 """JSON lines posted to any table: what is stored and what is quarantined."""
 
 import datetime as dt
+import itertools
+import json
 
 from apptally.plans import entrypoints as ep
-from apptally.plans import ingest
+from apptally.plans import ingest, maintenance
 from apptally.sources.storage import Store
+from apptally.streaming.ingest import micro_batch_writer, start_ingest_stream
 
 POSTED = dt.datetime(2025, 10, 2, 8)
 
@@ -49,3 +52,49 @@ def test_a_rerun_replaces_its_rows(spark, tmp_path):
     assert {t: store.rows(t).count() for t in ingest.SPEC_OF} == {"events": 1, "sessions": 1, "page_views": 1, "errors": 1}
     assert store.read("quarantine").count() == 6
     assert store.read("event_daily_agg").count() == 1
+
+
+def _posted(spark, bodies):
+    schema = "payload_id string, received_at timestamp, target_table string, body string"
+    return spark.createDataFrame([(i, POSTED + dt.timedelta(seconds=s), t, b) for i, s, t, b in bodies], schema)
+
+
+def test_a_stream_of_records_ends_alike_however_it_is_cut(spark, tmp_path):
+    """The bodies are made up. Sessions are reported several times, some at the same moment."""
+    session = lambda user, **more: json.dumps({"session_id": "s1", "app_id": "a", "user_id": user, "started_at": "2025-10-01 10:00:00", "seq": 9, **more})
+    end = {"ended_at": "2025-10-01 11:00:00"}
+    bodies = [
+        ("b", 0, "sessions", session("open")),
+        ("c", 1, "sessions", "\n".join([session("first", **end), session("second", **end)])),
+        ("d", 1, "sessions", session("latest", **end)),
+        ("a", 1, "sessions", session("least id", **end)),
+        ("e", 2, "sessions", session("open again")),
+        ("f", 2, "events", '{"event_name":"click","event_time":"2025-10-01 10:00:00","user_id":"u"}\n{"event_name":"click"}'),
+        ("g", 3, "page_views", '{"url":"https://x.test/a","viewed_at":"2025-10-01 10:00:00"}'),
+        ("h", 4, "errors", '{"error_type":"T","occurred_at":"2025-10-01 10:00:00"}'),
+        ("i", 5, "orders", "{}"),
+    ]
+    found = []
+    for name, cuts in (("one", [0, 9]), ("many", [0, 2, 3, 4, 7, 9])):
+        store = Store(spark, f"{tmp_path}/{name}")
+        for k, (first, last) in enumerate(itertools.pairwise(cuts)):
+            _posted(spark, bodies[first:last]).coalesce(1).write.parquet(f"{tmp_path}/{name}-landing/part{k}")
+            start_ingest_stream(spark, store, "record_payloads", f"{tmp_path}/{name}-landing/*", f"{tmp_path}/{name}-progress").awaitTermination()
+            if k == 2:
+                maintenance.compact(store, "sessions")
+        rows = ep.stored_records(store).drop("event_id").collect()
+        assert [r.user_id for r in rows if r.target_table == "sessions"] == ["latest"]
+        assert sorted(r.reason for r in store.read("quarantine").collect()) == ["missing_time", "unknown_table"]
+        assert store.read("dau_agg").agg({"total_events": "sum"}).first()[0] == 1
+        found.append(sorted(map(str, rows)))
+    assert found[0] == found[1] and len(found[0]) == 4
+
+
+def test_a_replayed_micro_batch_replaces_its_rows(spark, tmp_path):
+    _write(spark, tmp_path)
+    store = Store(spark, str(tmp_path / "store"))
+    write = micro_batch_writer(store, "record_payloads", "s")
+    for epoch in (0, 1, 1):
+        write(spark.read.parquet(f"{tmp_path}/record_payloads.parquet"), epoch)
+    assert {t: store.rows(t).count() for t in ingest.SPEC_OF} == dict.fromkeys(ingest.SPEC_OF, 2)
+    assert store.read("quarantine").count() == 12

@@ -145,3 +145,49 @@ def test_sql_sees_new_batches_and_survives_a_compaction(spark):
 def test_row_digests_tell_null_from_empty(spark):
     rows = spark.createDataFrame([(None, "a"), ("a", None), ("", "a")], "x string, y string")
     assert rows.select(row_digest(rows.columns)).distinct().count() == 3
+
+
+def test_a_batch_is_delivered_again_after_a_failed_compaction(spark, monkeypatch):
+    store = new_store(spark)
+    for i in (1, 2):
+        ing.ingest(store, "app_events", events(spark, (9, i)), f"b{i}")
+    rename = store.fs.rename
+
+    def fail(src, dst):
+        if "_retired" in dst:
+            raise OSError("made up for the test")
+        rename(src, dst)
+
+    monkeypatch.setattr(store.fs, "rename", fail)
+    for table in ("events", "dau_agg", "event_daily_agg"):
+        with pytest.raises(OSError, match="made up"):
+            mt.compact(store, table)
+    monkeypatch.setattr(store.fs, "rename", rename)
+    ing.ingest(store, "app_events", events(spark, (9, 1)), "b1")
+    assert sorted(r.event_id for r in store.read("events").collect()) == ["e9-1", "e9-2"]
+    assert store.read("dau_agg").agg(F.sum("total_events")).first()[0] == 2
+
+
+def test_a_table_stays_readable_when_its_restore_is_killed(spark, monkeypatch):
+    store = new_store(spark)
+    ing.ingest(store, "app_events", events(spark, (9, 1)), "b1")
+    path = mt.snapshot(store, f"{store.root}/_snapshots", dt.datetime(2026, 1, 1, tzinfo=UTC), tables=("events",))
+    ing.ingest(store, "app_events", events(spark, (9, 2)), "b2")
+
+    class Killed(BaseException):
+        """Stands for the end of the process: nothing is undone."""
+
+    def killed(moves, undone=None):
+        store.fs.rename(*next(iter(moves)))
+        raise Killed
+
+    monkeypatch.setattr(store, "_move_all", killed)
+    with pytest.raises(Killed):
+        mt.restore(store, path, tables=("events",))
+    monkeypatch.undo()
+    assert not store.fs.exists(store.path("events"))
+    assert store.read("events").count() == 2
+    ing.ingest(store, "app_events", events(spark, (9, 3)), "b3")
+    assert store.read("events").count() == 3
+    mt.restore(store, path, tables=("events",))
+    assert [r.event_id for r in store.read("events").collect()] == ["e9-1"]

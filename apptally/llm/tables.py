@@ -12,10 +12,20 @@ from apptally.session import shared_dir
 #: White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
+#: Whole texts go to Python so many at a time: with 10,000, Spark's default, each worker takes about 180 MB more.
+TEXTS_IN_BATCH = 1000
+
 #: A join side of up to so many narrow rows is sent to every executor; a larger one is shuffled.
 BROADCAST_ROWS = 1_000_000
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session's Arrow batches hold at most so many rows as whole texts allow."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_IN_BATCH:
+        spark.conf.set(setting, TEXTS_IN_BATCH)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step under the shared checkpoint folder and read it back.
 
@@ -23,6 +33,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs a reread and not a recomputation, and Spark knows the size.
     """
     spark = df.sparkSession
+    limit_batches(spark)
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -59,4 +70,5 @@ def word_count(text: Column) -> Column:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apptally import schemas
-from apptally.functions.calendar import utc_date
+from apptally.functions.calendar import month_start, utc_date
 from apptally.functions.sketches import LG_NOM_ENTRIES, merge_states, sketch_ids
 
 
@@ -42,10 +42,17 @@ def event_states(events: DataFrame, lg: int = LG_NOM_ENTRIES) -> DataFrame:
     )
 
 
+def activity_states(events: DataFrame) -> DataFrame:
+    """Partial rows of ``user_activity`` for a batch of conformed events: active days as bits, identified users only."""
+    day = F.expr("shiftleft(1, day(date) - 1)")
+    return events.where(F.col("user_id") != "").groupBy(month_start("date").alias("date"), "app_id", "user_id").agg(F.bit_or(day).alias("days"))
+
+
 def merge_partials(states: DataFrame, table: str, lg: int = LG_NOM_ENTRIES) -> DataFrame:
     """Fold partial rows into one row per key; the result is still mergeable."""
     spec = schemas.STORED[table]
     keys = list(spec.extra["keys"])
-    aggs = [merge_states(s, lg).alias(s) for s in spec.extra["sketches"]]
-    aggs += [F.sum(c).cast("long").alias(c) for c in spec.extra["sums"]]
+    aggs = [merge_states(s, lg).alias(s) for s in spec.extra.get("sketches", ())]
+    aggs += [F.sum(c).cast("long").alias(c) for c in spec.extra.get("sums", ())]
+    aggs += [F.bit_or(c).alias(c) for c in spec.extra.get("bits", ())]
     return states.groupBy(*keys).agg(*aggs).select(*spec.names)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from apptally import schemas
 from apptally.operators import conform as cf
-from apptally.operators import journeys, quality, reports
+from apptally.operators import activity, durations, journeys, quality, reports
 from apptally.operators import sample_data as samples
 from apptally.operators.rollups import dau_states
 from apptally.operators.sessions import latest_sessions
@@ -421,6 +421,21 @@ def rollup_compaction_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return mt.compact_rollups_checked(store)
 
 
+def retention_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cohorts on every later day, from the users' active days that are kept when events expire."""
+    store = Store(configure(spark), run_root(spark, "retention_curve"), rollups=("user_activity",))
+    ing.ingest(store, "app_events", read_raw(spark, raw_dir, "app_events"), f"{_run_id()}-app_events")
+    mt.expire(store, "events", EXPIRY_AS_OF)
+    return activity.retention_curve(store.read("user_activity"))
+
+
+def duration_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Median and 95th percentile of session duration and time on page, by day and month."""
+    sessions = durations.session_durations(latest_sessions(sessions_of(spark, raw_dir)))
+    pages = durations.page_durations(page_views_of(spark, raw_dir))
+    return durations.duration_percentiles(durations.daily_durations(sessions.unionByName(pages)))
+
+
 # -- snapshots, SQL, sample data ---------------------------------------------------------
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from apptally import schemas
 from apptally.operators.conform import accepted, conform, rejected, rejects_of
-from apptally.operators.rollups import dau_states, event_states
+from apptally.operators.rollups import activity_states, dau_states, event_states
 from apptally.sources.payloads import check_payload_events, check_records, payload_records
 from apptally.sources.storage import Store
 
@@ -57,7 +57,7 @@ def rejects(source_table: str, raw: DataFrame, checked: DataFrame | None = None)
     return rejects_of(raw, SPEC_OF[TARGET_OF[source_table]], source_table)
 
 
-ROLLUP_BUILDERS = {"dau_agg": dau_states, "event_daily_agg": event_states}
+ROLLUP_BUILDERS = {"dau_agg": dau_states, "event_daily_agg": event_states, "user_activity": activity_states}
 
 
 def run_writes(writes: list) -> None:
@@ -99,7 +99,7 @@ def store_checked(
     (``rejects_df``, or the rejected rows of ``checked``)."""
     target = target or TARGET_OF[source_table]
     spec = SPEC_OF[target]
-    store.refuse_folded([target, *(schemas.ROLLUPS if target == "events" and with_rollups else ())], batch_id)
+    store.refuse_folded([target, *(store.rollups if target == "events" and with_rollups else ())], batch_id)
     rows = accepted(checked, spec, keep_flags=True)
     table_rows = rows.drop("arrived_late") if "arrived_late" in rows.columns else rows
     writes = [
@@ -107,7 +107,7 @@ def store_checked(
         lambda: store.write("quarantine", rejects_df if rejects_df is not None else rejected(checked, source_table), batch_id),
     ]
     if target == "events" and with_rollups:
-        writes += rollup_writes(store, rows, batch_id)
+        writes += rollup_writes(store, rows, batch_id, store.rollups)
     run_writes(writes)
 
 

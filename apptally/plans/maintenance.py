@@ -19,8 +19,9 @@ from apptally import schemas
 from apptally.functions.calendar import plus_years
 from apptally.operators.quality import compaction_summary, multiset_compare
 from apptally.operators.reports import dau_rollup_report, event_rollup_report
-from apptally.operators.rollups import dau_states, event_states, merge_partials
+from apptally.operators.rollups import merge_partials
 from apptally.operators.sessions import latest_sessions, superseded_months, with_month
+from apptally.plans.ingest import ROLLUP_BUILDERS
 from apptally.sources.storage import TARGET_FILE_BYTES, Store
 
 COMPACTED = "compacted"
@@ -89,7 +90,7 @@ def expire(store: Store, table: str, as_of: dt.datetime) -> dict:
 
 def _compacted_content(store: Store, table: str, seen: dict[int, set[str]]) -> DataFrame:
     rows = store.read_batches(table, seen)
-    if table in schemas.ROLLUPS:
+    if "keys" in schemas.STORED[table].extra:
         merged = merge_partials(rows.drop("batch_id"), table)
         return merged.withColumn("ym", F.year("date") * 100 + F.month("date")).withColumn("batch_id", F.lit(COMPACTED))
     if table == "sessions":
@@ -204,7 +205,7 @@ def _month_start(ym: int) -> dt.datetime:
 
 
 def backfill_rollups(store: Store, months: list[int]) -> list[int]:
-    """Rebuild both rollups of the chosen months from the stored events.
+    """Rebuild the store's rollups of the chosen months from the stored events.
 
     A month that may have lost events to expiry is refused: its rollups
     are the only complete record left.
@@ -217,8 +218,8 @@ def backfill_rollups(store: Store, months: list[int]) -> list[int]:
             raise ValueError(f"months {lost} have expired events; their rollups are kept as they are")
     wanted = sorted(set(months))
     events = store.read("events").where(F.col("ym").isin(wanted))
-    for table, build in (("dau_agg", dau_states), ("event_daily_agg", event_states)):
-        states = build(events).withColumn("ym", F.year("date") * 100 + F.month("date")).withColumn("batch_id", F.lit("backfill"))
+    for table in store.rollups:
+        states = ROLLUP_BUILDERS[table](events).withColumn("ym", F.year("date") * 100 + F.month("date")).withColumn("batch_id", F.lit("backfill"))
         with store.writer_lock(table):
             store.replace_months(table, states, wanted, store.batch_listing(table, wanted))
     return wanted

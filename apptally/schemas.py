@@ -237,6 +237,27 @@ EVENT_DAILY_AGG = TableSpec(
     },
 )
 
+# The days on which each identified user was active in an app: one row per month,
+# ``date`` its first day, bit 0 of ``days`` for that day. Kept when events expire.
+USER_ACTIVITY = TableSpec(
+    name="user_activity",
+    columns=_cols(("date", DT, AS_GIVEN), ("app_id", S, AS_GIVEN), ("user_id", S, AS_GIVEN), ("days", T.IntegerType(), AS_GIVEN)),
+    time_column=None,
+    sort_key=("app_id", "user_id"),
+    lifetime_years=None,
+    extra={"keys": ("date", "app_id", "user_id"), "bits": ("days",)},
+)
+
+# Changes of the number of users first seen on a day; they add up to that number.
+NEW_USERS = TableSpec(
+    name="new_users",
+    columns=_cols(("date", DT, AS_GIVEN), ("app_id", S, AS_GIVEN), ("new_users", L, AS_GIVEN)),
+    time_column=None,
+    sort_key=("app_id", "date"),
+    lifetime_years=None,
+    extra={"keys": ("date", "app_id"), "sums": ("new_users",)},
+)
+
 # Rejected input records, kept with the reason so bad deliveries are visible.
 QUARANTINE = TableSpec(
     name="quarantine",
@@ -253,7 +274,7 @@ QUARANTINE = TableSpec(
 )
 
 RAW_TABLES = ("app_events", "session_versions", "page_views", "app_errors", "event_payloads")
-STORED = {t.name: t for t in (EVENTS, SESSIONS, PAGE_VIEWS, ERRORS, DAU_AGG, EVENT_DAILY_AGG, QUARANTINE)}
+STORED = {t.name: t for t in (EVENTS, SESSIONS, PAGE_VIEWS, ERRORS, DAU_AGG, EVENT_DAILY_AGG, USER_ACTIVITY, NEW_USERS, QUARANTINE)}
 DATA_TABLES = ("events", "sessions", "page_views", "errors", "dau_agg", "event_daily_agg")
 ROLLUPS = ("dau_agg", "event_daily_agg")
 

@@ -47,10 +47,14 @@ def _ym_of(d: dt.date) -> int:
 
 
 class Store:
-    """The stored tables of one analytics deployment."""
+    """The stored tables of one analytics deployment.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = configure(spark)
+    ``rollups`` names those that every batch of events is added to; besides
+    the two of the reports there is ``user_activity``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rollups: tuple[str, ...] = schemas.ROLLUPS):
+        self.spark, self.rollups = configure(spark), rollups
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark, self.root)
 

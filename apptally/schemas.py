@@ -45,6 +45,8 @@ class TableSpec:
     extra: dict = field(default_factory=dict)
     # Stored beside the table's own columns and read only on request.
     hidden: tuple[T.StructField, ...] = ()
+    # So many columns of the sort key have few values, by which rewritten files are cut.
+    clustered: int = 1
 
     @property
     def names(self) -> list[str]:
@@ -120,6 +122,7 @@ EVENTS = TableSpec(
     ),
     time_column="event_time",
     sort_key=("app_id", "event_name", "event_time", "user_id"),
+    clustered=2,
     lifetime_years=2,
 )
 
@@ -196,6 +199,7 @@ ERRORS = TableSpec(
     ),
     time_column="occurred_at",
     sort_key=("app_id", "error_type", "occurred_at"),
+    clustered=2,
     lifetime_years=1,
 )
 

@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import itertools
 import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +41,8 @@ MAX_RECORDS_PER_FILE = 5_000_000
 # Size a rewrite aims for per Parquet file: large enough that a month of a
 # big table is a few thousand files rather than hundreds of thousands.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# A rewrite sends at most so many values of the leading sort columns to every task.
+MOST_CLUSTERS = 100_000
 
 
 def _ym_of(d: dt.date) -> int:
@@ -141,18 +144,40 @@ class Store:
         return out
 
     def _laid_out(self, table: str, df: DataFrame, files_per_month: dict[int, int]) -> DataFrame:
-        """Rows of each month spread over its planned number of files.
+        """Rows of each month cut into its planned number of files by the leading columns of the sort key.
 
-        Rows go to (month, bucket) with the bucket a hash of the sort key
-        modulo the month's file count, so a hot app or session still spreads
-        over the month's files; each file is then sorted on the sort key.
+        Each file holds few values of these columns (an app and some of its event
+        names), so a filter on them skips the other files. A value with more rows
+        than one file takes several; its rows are spread over them by a hash of
+        the sort key. Each file is sorted on the sort key.
         """
         spec = schemas.STORED[table]
         out = self._with_storage_columns(df, _table_columns(spec, df), None)
-        counts = F.create_map(*[x for m, k in sorted(files_per_month.items()) for x in (F.lit(m), F.lit(k))])
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spec.sort_key]), counts[F.col("ym")].cast("long"))
-        total = max(1, sum(files_per_month.values()))
-        return out.repartition(total, F.col("ym"), bucket).sortWithinPartitions("ym", "batch_id", *spec.sort_key)
+        numbers = F.create_map(*[F.lit(x) for m, first in _first_files(files_per_month).items() for x in (m, first)])
+        place = F.coalesce("first_file", F.lit(0)) + F.pmod(F.xxhash64(*spec.sort_key), F.coalesce("files", self._planned(files_per_month)))
+        clusters = self._clusters(spec, files_per_month)
+        spread = out.join(F.broadcast(clusters), clusters.columns[:-2], "left").withColumn("place", (numbers[F.col("ym")] + place).cast("int"))
+        return spread.repartitionById(sum(files_per_month.values()), "place").select(*out.columns).sortWithinPartitions("ym", "batch_id", *spec.sort_key)
+
+    @staticmethod
+    def _planned(files_per_month: dict[int, int]) -> Column:
+        return F.create_map(*[F.lit(x) for m, k in sorted(files_per_month.items()) for x in (m, k)])[F.col("ym")].cast("long")
+
+    def _clusters(self, spec: schemas.TableSpec, files_per_month: dict[int, int]) -> DataFrame:
+        """For each month and value of the leading sort columns, its first file in the month and its number of files.
+
+        Found from the rows stored now. There are none where every month takes one
+        file, or where the columns have too many values to be sent to every task.
+        """
+        key = ["ym", *spec.sort_key[: spec.clustered]]
+        rows = self.read(spec.name).where(F.col("ym").isin([m for m, k in files_per_month.items() if k > 1]))
+        month = Window.partitionBy("ym")
+        share = lambda n: n * self._planned(files_per_month) / F.sum("n").over(month)
+        upto = F.sum("n").over(month.orderBy(*key[1:]).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        first, last = F.floor(share(upto - F.col("n"))), F.ceil(share(upto)) - 1
+        sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).select(*key, first.alias("first_file"), (F.greatest(last - first, F.lit(0)) + 1).alias("files"))
+        found = sizes.limit(MOST_CLUSTERS + 1).collect() if max(files_per_month.values()) > 1 else []
+        return self.spark.createDataFrame(found if len(found) <= MOST_CLUSTERS else [], sizes.schema)
 
     def write(self, table: str, df: DataFrame, batch_id: str) -> None:
         """Append ``df`` as batch ``batch_id``; writing a batch again replaces it.
@@ -380,6 +405,12 @@ class Store:
         return list(tables)
 
 
+def _first_files(files_per_month: dict[int, int]) -> dict[int, int]:
+    """How many files the months before each month take."""
+    months = sorted(files_per_month)
+    return dict(zip(months, itertools.accumulate([0, *(files_per_month[m] for m in months)]), strict=False))
+
+
 def _table_columns(spec: schemas.TableSpec, df: DataFrame) -> list:
     own = [F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns]
     return own + [(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in spec.hidden]

@@ -287,3 +287,17 @@ def test_compaction_writes_the_planned_files_per_month(spark, raw_events):
         ing.ingest(again, "app_events", part, f"b{i}", with_rollups=False)
     mt.compact(again, "events")
     assert all(len(_data_files(again, "events", m)) == 1 for m in again.months("events"))
+
+
+def test_compacted_files_hold_few_event_names(spark, raw_events):
+    store = new_store(spark)
+    ing.ingest(store, "app_events", raw_events, "b0", with_rollups=False)
+    before = multiset(store.rows("events"))
+    mt.compact(store, "events", target_file_bytes=8 * 1024)
+    assert multiset(store.rows("events")) == before
+    names = store.read("events").where("ym = 202510").groupBy(F.input_file_name().alias("file")).agg(F.min("app_id").alias("a0"), F.max("app_id").alias("a1"), F.min(F.struct("app_id", "event_name")).alias("e0"), F.max(F.struct("app_id", "event_name")).alias("e1"), F.count("*").alias("n")).collect()
+    assert len(names) > 5 and max(r.n for r in names) < 4 * sum(r.n for r in names) / len(names)
+    for app in {r.a0 for r in names}:
+        assert sum(r.a0 <= app <= r.a1 for r in names) <= 2 + len(names) / 2
+    wanted = ("lumen_shop_web", "purchase")
+    assert sum(tuple(r.e0) <= wanted <= tuple(r.e1) for r in names) <= 2 + len(names) / 10

@@ -309,6 +309,20 @@ def error_versions(errors: DataFrame) -> DataFrame:
     )
 
 
+def error_issues(errors: DataFrame) -> DataFrame:
+    """Errors whose messages differ only in numbers, as one issue; each app's issues ranked by users, then errors."""
+    some = lambda c: F.count_distinct(F.when(F.col(c) != "", F.col(c)))
+    issues = errors.groupBy("app_id", "error_type", F.regexp_replace("error_message", "[0-9]+", "#").alias("pattern")).agg(
+        F.count(F.lit(1)).alias("errors"),
+        some("user_id").alias("users"),
+        some("session_id").alias("sessions"),
+        F.min("occurred_at").alias("first_at"),
+        F.max("occurred_at").alias("last_at"),
+    )
+    place = F.rank().over(Window.partitionBy("app_id").orderBy(F.desc("users"), F.desc("errors")))
+    return issues.withColumn("position", place.cast("long"))
+
+
 # Thresholds of an error burst: at least this many errors in the hour, and
 # this many standard deviations of a Poisson count above the usual rate.
 BURST_MIN_ERRORS = 5

@@ -59,3 +59,28 @@ def superseded_months(versions: DataFrame) -> DataFrame:
         .select("ym")
         .distinct()
     )
+
+
+# A session's events come within so long after its start; later ones reuse its id or come from a wrong clock.
+LONGEST_SESSION_S = 24 * 3600
+
+
+def closing_versions(latest: DataFrame, events: DataFrame) -> DataFrame:
+    """Closed versions of the sessions whose latest version is open, from their events.
+
+    They end with their last event, or as they start if they have none. Events are
+    joined as they are, so adaptive execution can split a session id with very many.
+    """
+    open_ones = latest.where(F.col("ended_at").isNull())
+    own = events.select("app_id", "session_id", "event_time", (F.col("event_name") == "page_view").alias("is_view"))
+    key = open_ones.select(*KEY, "started_at").join(own, ["app_id", "session_id"])
+    after = F.unix_millis("event_time") - F.unix_millis("started_at")
+    counted = key.where(after.between(0, LONGEST_SESSION_S * 1000)).groupBy(*KEY).agg(
+        F.max("event_time").alias("last_at"), F.count(F.lit(1)).alias("n_events"), F.count_if("is_view").alias("n_views"))
+    closed = open_ones.join(counted, list(KEY), "left").withColumns({
+        "ended_at": F.coalesce("last_at", "started_at"),
+        "event_count": F.coalesce("n_events", F.lit(0)),
+        "page_view_count": F.coalesce("n_views", F.lit(0)),
+    })
+    seconds = F.floor((F.unix_millis("ended_at") - F.unix_millis("started_at")) / 1000)
+    return closed.withColumn("duration_seconds", seconds.cast("long")).select(*latest.columns)

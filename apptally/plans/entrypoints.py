@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from apptally import schemas
 from apptally.operators import conform as cf
-from apptally.operators import activity, durations, journeys, quality, reports
+from apptally.operators import activity, durations, journeys, quality, reports, users
 from apptally.operators import sample_data as samples
 from apptally.operators.rollups import dau_states
 from apptally.operators.sessions import latest_sessions
@@ -436,6 +436,34 @@ def duration_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return durations.duration_percentiles(durations.daily_durations(sessions.unionByName(pages)))
 
 
+def close_abandoned_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Close sessions that no client closed, from their stored events."""
+    store = new_store(spark, "close_abandoned_sessions")
+    for source in ("session_versions", "app_events"):
+        ing.ingest(store, source, read_raw(spark, raw_dir, source), f"{_run_id()}-{source}", with_rollups=False)
+    closed = mt.close_abandoned_sessions(store, f"{_run_id()}-closed")
+    return closed.select("ym", "app_id", "session_id", "started_at", "ended_at", "duration_seconds", "event_count", "page_view_count")
+
+
+def user_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    tables = {"events": events_of(spark, raw_dir), "sessions": latest_sessions(sessions_of(spark, raw_dir)), "page_views": page_views_of(spark, raw_dir), "errors": errors_of(spark, raw_dir)}
+    return users.user_profiles(tables)
+
+
+def export_user(spark: SparkSession, raw_dir: str, user_id: str = "usr_synthetic_probe") -> DataFrame:
+    """Everything stored about one user."""
+    store = _stored_four(spark, raw_dir, "export_user")
+    return users.export_user({t: store.rows(t) for t in ing.SPEC_OF}, user_id)
+
+
+def experiment_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return users.experiment_results(events_of(spark, raw_dir))
+
+
+def error_issues(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.error_issues(errors_of(spark, raw_dir))
+
+
 # -- snapshots, SQL, sample data ---------------------------------------------------------
 
 

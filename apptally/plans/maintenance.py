@@ -20,7 +20,7 @@ from apptally.functions.calendar import plus_years
 from apptally.operators.quality import compaction_summary, multiset_compare
 from apptally.operators.reports import dau_rollup_report, event_rollup_report
 from apptally.operators.rollups import merge_partials
-from apptally.operators.sessions import latest_sessions, superseded_months, with_month
+from apptally.operators.sessions import closing_versions, latest_sessions, superseded_months, with_month
 from apptally.plans.ingest import ROLLUP_BUILDERS
 from apptally.sources.storage import TARGET_FILE_BYTES, Store
 
@@ -197,6 +197,18 @@ def upsert_sessions(store: Store, versions: DataFrame) -> list[int]:
     return months
 
 
+def close_abandoned_sessions(store: Store, batch_id: str) -> DataFrame:
+    """Add a closing version for every session whose client never reported an end; returns those added.
+
+    The version takes its times and counts from the stored events and keeps the
+    ``seq`` of the open one, so that any later version from the client with the
+    same end wins. Closed sessions are left alone: a second run adds nothing.
+    """
+    latest = latest_sessions(store.read("sessions", hidden=True), keep=("arrival",))
+    store.write("sessions", closing_versions(latest, store.rows("events")).drop("ym"), batch_id)
+    return store.read("sessions", batch_id=batch_id).drop("batch_id")
+
+
 # -- rollup backfill ----------------------------------------------------------
 
 

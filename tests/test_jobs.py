@@ -1,6 +1,7 @@
 """Jobs over a folder of deliveries against the raw rows themselves."""
 
 import datetime as dt
+import json
 import os
 import re
 from collections import Counter
@@ -8,7 +9,12 @@ from collections import Counter
 import pytest
 
 from apptally import schemas
+from apptally.operators.sessions import latest_sessions
 from apptally.plans import entrypoints as ep
+from apptally.plans import ingest as ing
+from apptally.plans import maintenance as mt
+from apptally.sources.raw import read_raw
+from apptally.sources.storage import Store
 from tests.compare import duck_rows, normalized
 from tests.conftest import data_dir
 
@@ -103,3 +109,26 @@ def test_analysts_can_ask_in_sql(spark, small_dir):
     for column, (source, time) in {"events": TIMES["events"], "page_views": TIMES["page_views"], "errors": TIMES["errors"]}.items():
         want = Counter(dict(duck_rows(small_dir, f"SELECT coalesce(app_id, ''), count(*) FROM {source} WHERE {time} IS NOT NULL GROUP BY ALL")[1]))
         assert {a: r[column] for a, r in found.items() if r[column]} == want
+
+
+def test_a_user_can_have_their_data(spark, folder):
+    rows = ep.export_user(spark, folder).collect()
+    for table, (source, time) in TIMES.items():
+        want = duck_rows(folder, f"SELECT date_trunc('millisecond', timezone('UTC', {time})) FROM {source} WHERE user_id = 'usr_synthetic_probe' AND {time} IS NOT NULL")[1]
+        assert normalized((r.at,) for r in rows if r.table_name == table) == normalized(want)
+    assert all(json.loads(r.record)["user_id"] == "usr_synthetic_probe" and json.loads(r.record)["app_id"] == r.app_id for r in rows)
+    assert ep.export_user(spark, folder, "nobody").count() == 0
+
+
+def test_closing_sessions_twice_adds_nothing(spark, small_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for source in ("session_versions", "app_events"):
+        ing.ingest(store, source, read_raw(spark, small_dir, source), "b1", with_rollups=False)
+    before = latest_sessions(store.read("sessions"))
+    still_closed = normalized(before.where("ended_at is not null").collect())
+    n, opened = before.count(), before.where("ended_at is null").count()
+    assert mt.close_abandoned_sessions(store, "c1").count() == opened > 0
+    assert mt.close_abandoned_sessions(store, "c2").count() == 0
+    after = latest_sessions(store.read("sessions"))
+    assert after.count() == n and after.where("ended_at is null").count() == 0
+    assert set(still_closed) <= set(normalized(after.collect()))

@@ -1,10 +1,11 @@
 """Near duplicates by the Jaccard similarity of word shingles, found exactly.
 
-The document by shingle incidence matrix is multiplied with its transpose in
-two column blocks. The first block holds each document's rarest shingles, as
-many as two sets must share at least one of to be similar enough. Only
-documents that meet there, at positions and sizes that still allow the wanted
-overlap, are multiplied over all their columns.
+The document by shingle incidence matrix is multiplied with its transpose. Which
+products can matter is found from each document's rarest shingles, as many as two
+sets must share at least one of to be similar enough. For documents that meet
+there, at positions and sizes that still allow the wanted overlap, the shared
+shingles are counted one block of columns after another. After each block, pairs
+that can no longer share enough, given their sizes, are left out.
 
 Documents with equal shingle sets are one node. Within the list of nodes that
 share a shingle, each is first compared with the most typical node of the list;
@@ -34,6 +35,8 @@ COUNTERS = 1 << 22
 _CHUNK = 1 << 16
 #: Shingle lists estimated to be longer than 2 to this power skip the test for a second member.
 LONG_LIST = 12
+#: The columns are multiplied in so many blocks, cut by shingle hash.
+COLUMN_BLOCKS = 2
 #: A set's signature has a bit for each 2048th of the hash range that holds any of its shingles.
 _BITS = 2048
 _SEED = np.uint64(0x5851F42D4C957F2D)
@@ -107,12 +110,30 @@ def _rare_block(batches: Iterator[pa.RecordBatch], words: int, percent: int, log
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of each set in each block of columns, in as many rows as there are blocks."""
+    cuts = (np.arange(1, COLUMN_BLOCKS, dtype=np.float64) * (2.0**64 / COLUMN_BLOCKS)).astype(np.uint64)
     for batch in batches:
         for first in range(0, batch.num_rows, 256):
             found = [s for _, s in shingle_sets(batch.column(0).slice(first, 256), words) if len(s)]
             if found:
-                offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in found], pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))], names=["node", "shingles"])
+                sizes = [np.diff(np.searchsorted(s, cuts), prepend=0, append=len(s)) for s in found]
+                offsets = np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int32)
+                nodes, blocks = np.repeat([_node(s) for s in found], COLUMN_BLOCKS), np.tile(np.arange(COLUMN_BLOCKS, dtype=np.int32), len(found))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(blocks), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))], names=["node", "block", "shingles"])
+
+
+def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b, n_a, n_b) that share enough shingles, counted block by block."""
+    counts = pairs.select("*", F.lit(0).alias("shared"), F.col("n_a").alias("rest_a"), F.col("n_b").alias("rest_b"))
+    for block in range(COLUMN_BLOCKS):
+        part = sets.where(F.col("block") == block).drop("block")
+        both = counts.join(part.withColumnsRenamed({"node": "a", "shingles": "of_a"}), "a").join(part.withColumnsRenamed({"node": "b", "shingles": "of_b"}), "b")
+        counts = both.select(
+            "a", "b", "n_a", "n_b", (F.col("shared") + F.size(F.array_intersect("of_a", "of_b"))).alias("shared"),
+            *((F.col(f"rest_{x}") - F.size(f"of_{x}")).alias(f"rest_{x}") for x in "ab"))
+        most = F.col("shared") + F.least("rest_a", "rest_b")
+        counts = counts.where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+    return counts.select("a", "b")
 
 
 def _may_link(n: Column, at: Column, other_n: Column, other_at: Column, percent: int) -> Column:
@@ -134,18 +155,15 @@ def _links(docs: DataFrame, profiles: DataFrame, pairs: DataFrame, words: int, p
                .join(signed.withColumnsRenamed({"node": "b", "n": "n_b", "bits": "bits_b"}), "b"))
     apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     most = (F.col("n_a") + F.col("n_b") - apart) / 2
-    pairs = stored(bounded.where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"), "pairs")
+    pairs = stored(bounded.where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b", "n_a", "n_b"), "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = stored(profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "wanted")
     texts = docs.join(small_side(wanted), "id", "left_semi").select("text")
-    sets = stored(texts.mapInArrow(lambda b: _sets(b, words), "node long, shingles array<long>"), "sets")
+    sets = stored(texts.mapInArrow(lambda b: _sets(b, words), "node long, block int, shingles array<long>"), "sets")
     # Only repeated ids give a set twice, so the sets are rarely moved for this.
-    if not sets.groupBy("node").count().where("count > 1").isEmpty():
-        sets = stored(sets.dropDuplicates(["node"]), "sets")
-    joined = (pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "of_a"}), "a")
-              .join(sets.withColumnsRenamed({"node": "b", "shingles": "of_b"}), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return joined.where(shared * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
+    if not sets.groupBy("node", "block").count().where("count > 1").isEmpty():
+        sets = stored(sets.dropDuplicates(["node", "block"]), "sets")
+    return _overlapping(pairs, sets, percent)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

@@ -149,3 +149,28 @@ def test_nearest_vectors(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     want = {(q, k, i, s) for q in range(0, 300, 50) for k, (s, i) in enumerate(sorted(((-int(values[i] @ values[q]), i) for i in range(300) if i != q))[:5], 1) for s in [-s]}
     assert {tuple(r) for r in vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0 and vec_id < 500")).collect()} == want
+
+
+def test_nearest_vectors_among_many_equal_ones(spark, monkeypatch):
+    """Blocks are small, a third of all vectors is one vector, and some ids and rows repeat."""
+    monkeypatch.setattr(vector_search, "STEP", 7)
+    monkeypatch.setattr(vector_search, "BLOCK", 50)
+    draw = np.random.default_rng(18)
+    values = draw.integers(-300, 300, (400, 6))
+    values[::3] = values[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(30, values[7].tolist()), (31, values[31].tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
+    asked = [0, 3, 50, 120]
+    want = {(q, n, i, s) for q in asked for n, (s, i) in enumerate(sorted((-int(np.dot(v, values[q])), i) for i, v in rows if i != q)[:5], 1) for s in [-s]}
+    found = vector_search.top_k(vectors, vectors.where(F.col("vec_id").isin(asked))).collect()
+    assert len(found) == 20 and {tuple(r) for r in found} == want
+    few = vector_search.top_k(vectors.where("vec_id < 3"), vectors.where("vec_id in (1, 2)")).collect()
+    assert sorted((r.query_id, r.vec_id) for r in few) == [(1, 0), (1, 2), (2, 0), (2, 1)]
+    assert vector_search.top_k(vectors.limit(0), vectors).count() == vector_search.top_k(vectors, vectors.limit(0)).count() == 0
+
+
+def test_components_become_whole_numbers(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [(1, [0.5, -0.001]), (2, [nan, 1.0]), (3, [1.0, None]), (4, [inf, 0.0]), (5, None), (6, [-inf])]
+    found = vector_search.integer_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<float>")).collect()
+    assert {r.vec_id: r.vector for r in found} == {1: [128, -1], 2: None, 3: None, 4: None, 5: None, 6: None}

@@ -8,7 +8,11 @@ counts, with one word of it that training has not seen. It is trained
 by noise-contrastive estimation: every partition trains on its own texts from
 the same start, and the parameters are averaged. Matrix products then give the
 normalising sum for every pair of preceding classes, so scores are true
-probabilities at the cost of a lookup.
+probabilities at the cost of a lookup. As what precedes a word, rare classes share
+a fixed number of contexts, so the table of sums has a bounded size.
+
+A word's probability is the mean of the neural one and its share of all words:
+where a context says little, as in a small corpus, the share keeps the score good.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ from apptally.llm.wordhash import hashed_words
 OWN_WORDS, WIDTH = 1023, 24
 #: So many of the most frequent words, at most, are sent to every task; the others are looked up by a join.
 SENT_WORDS = 200_000
+#: Contexts, and how many of them classes share that aren't among the most frequent: a table of 16 MB for pairs of them.
+CONTEXTS, SHARED_CONTEXTS = 2048, 512
+#: Parameters are averaged in blocks of so many.
+PARAMETER_BLOCK = 1 << 14
 #: Training: pairs in a step, noise words drawn for each step, step size.
 STEP, NOISE, RATE = 4096, 48, 0.15
 _FLUSH = 4_000_000
@@ -95,13 +103,22 @@ class Vocabulary:
         """The share of each class."""
         return self.sizes / self.sizes.sum()
 
+    def contexts(self) -> np.ndarray:
+        """The context that each class is when it precedes a word."""
+        classes = np.arange(len(self.sizes))
+        if len(classes) <= CONTEXTS:
+            return classes
+        # Classes of one word are in order of their frequency.
+        frequent = classes - self.shared
+        own = (frequent >= 0) & (frequent < CONTEXTS - SHARED_CONTEXTS)
+        return np.where(own, SHARED_CONTEXTS + frequent, classes % SHARED_CONTEXTS)
+
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """From a stored (word, n) table: exact totals, and as many frequent words as may be sent."""
     total = counts.agg(F.sum("n"), F.count("*")).first()
     found = most_frequent(counts, SENT_WORDS).toPandas()
     words, n = found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
-    # The table of normalising sums has a cell for each pair of classes, so it grows as the vocabulary does.
     more = math.isqrt(int(total[1]))
     shared, own = more + 1, np.lexsort((words, -n))[: OWN_WORDS + more]
     sizes = np.ones(shared + len(own))
@@ -118,18 +135,18 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 def _start(unigram: np.ndarray) -> dict[str, np.ndarray]:
     draw, classes = np.random.default_rng(7), len(unigram)
     return {
-        "word": draw.normal(0, 0.1, (classes, WIDTH)).astype(np.float32), "next": draw.normal(0, 0.1, (classes, WIDTH)).astype(np.float32),
+        "word": draw.normal(0, 0.1, (min(classes, CONTEXTS), WIDTH)).astype(np.float32), "next": draw.normal(0, 0.1, (classes, WIDTH)).astype(np.float32),
         "near": np.ones(WIDTH, np.float32), "far": np.full(WIDTH, 0.5, np.float32), "bias": np.log(unigram + 1e-12).astype(np.float32),
     }
 
 
-def _contexts(classes: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class before each token and the one before that; a text begins after text ends."""
-    near, far = np.roll(classes, 1), np.roll(classes, 2)
+def _preceding(contexts: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The context before each token and the one before that; a text begins after text ends."""
+    near, far = np.roll(contexts, 1), np.roll(contexts, 2)
     near[starts] = end
     far[starts] = end
     second = starts + 1
-    far[second[second < len(classes)]] = end
+    far[second[second < len(contexts)]] = end
     return near, far
 
 
@@ -157,15 +174,15 @@ def _train_step(p: dict, squares: dict, unigram: np.ndarray, target: np.ndarray,
 
 
 def _trained(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
-    """This partition's parameters, in rows of equal length, weighted by the steps they took."""
-    unigram = words.unigram()
+    """This partition's parameters in blocks, weighted by the steps they took."""
+    unigram, contexts = words.unigram(), words.contexts()
     p, draw, steps = _start(unigram), np.random.default_rng(11), 0
     squares = {k: np.full_like(v, 1.0) for k, v in p.items()}
-    end = int(words.find(np.array([TEXT_END], np.uint64))[2][0])
+    end = int(contexts[words.find(np.array([TEXT_END], np.uint64))[2][0]])
     for batch in batches:
         for _, tokens, starts in _token_rows(batch.column(0)):
             classes = words.find(tokens)[2]
-            near, far = _contexts(classes, starts, end)
+            near, far = _preceding(contexts[classes], starts, end)
             order = draw.permutation(len(classes))
             for at in range(0, len(order), STEP):
                 now = order[at : at + STEP]
@@ -173,7 +190,20 @@ def _trained(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[p
                 steps += 1
     if steps:
         flat = np.concatenate([v.ravel() for v in p.values()]).astype(np.float64) * steps
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat)), pa.int32()), pa.array(flat), pa.array(np.full(len(flat), float(steps)))], names=["at", "value", "steps"])
+        parts = [flat[at : at + PARAMETER_BLOCK].tobytes() for at in range(0, len(flat), PARAMETER_BLOCK)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts)), pa.int32()), pa.array(parts, pa.binary()), pa.array(np.full(len(parts), float(steps)))], names=["block", "parameters", "steps"])
+
+
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds blocks up as they stream in; gives the mean of each."""
+    sums: dict[int, np.ndarray] = {}
+    steps: dict[int, float] = {}
+    for batch in batches:
+        for block, parameters, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            sums[block] = sums.get(block, 0) + np.frombuffer(parameters)
+            steps[block] = steps.get(block, 0) + n
+    if sums:
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([(v / steps[k]).tobytes() for k, v in sums.items()], pa.binary())], names=["block", "parameters"])
 
 
 class Scorer:
@@ -181,9 +211,9 @@ class Scorer:
 
     def __init__(self, p: dict[str, np.ndarray]) -> None:
         self.near, self.far, self.next, self.bias = p["word"] * p["near"], p["word"] * p["far"], p["next"], p["bias"]
-        classes = len(self.bias)
-        grown, self.total = np.exp(self.far @ self.next.T).T, np.empty((classes, classes), np.float32)
-        for at in range(0, classes, 128):
+        contexts = len(self.near)
+        grown, self.total = np.exp(self.far @ self.next.T).T, np.empty((contexts, contexts), np.float32)
+        for at in range(0, contexts, 128):
             self.total[at : at + 128] = np.log(np.exp(self.near[at : at + 128] @ self.next.T + self.bias) @ grown)
 
     def log10(self, target: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
@@ -194,8 +224,9 @@ class Scorer:
 def fit(texts: DataFrame, words: Vocabulary) -> Scorer:
     """Train on every row of a one-column table of texts."""
     sent = texts.sparkSession.sparkContext.broadcast(words)
-    parts = texts.mapInArrow(lambda b: _trained(b, sent.value), "at int, value double, steps double")
-    flat = parts.groupBy("at").agg((F.sum("value") / F.sum("steps")).alias("value")).toPandas().sort_values("at")["value"].to_numpy()
+    parts = texts.mapInArrow(lambda b: _trained(b, sent.value), "block int, parameters binary, steps double")
+    means = parts.repartition(8, "block").mapInArrow(_averaged, "block int, parameters binary").collect()
+    flat = np.concatenate([np.frombuffer(r.parameters) for r in sorted(means)] or [np.zeros(0)])
     start, at = _start(words.unigram()), 0
     for k, v in start.items() if len(flat) else ():
         start[k] = flat[at : at + v.size].reshape(v.shape).astype(np.float32)
@@ -205,18 +236,20 @@ def fit(texts: DataFrame, words: Vocabulary) -> Scorer:
 
 def _scored(batches: Iterator[pa.RecordBatch], words: Vocabulary, model: Scorer) -> Iterator[pa.RecordBatch]:
     """Sums over each text's frequent words; the others are handed on by hash."""
-    of_class = np.log10(words.sizes)
-    end = int(words.find(np.array([TEXT_END], np.uint64))[2][0])
+    of_class, contexts, share = np.log10(words.sizes), words.contexts(), 1 / words.sizes.sum()
+    end = int(contexts[words.find(np.array([TEXT_END], np.uint64))[2][0]])
     for batch in batches:
         parts: list[list[np.ndarray]] = [[] for _ in range(5)]
         rare, sizes = [], []
         for _, tokens, starts in _token_rows(batch.column("text")):
             here, counts, classes = words.find(tokens)
             logs = np.where(here, np.log10(counts + 1.0), 0.0)
-            neural = model.log10(classes, *_contexts(classes, starts, end)) + np.where(classes < words.shared, logs - of_class[classes], 0.0)
+            # Both probabilities are the word's count, raised by one, times what stands here.
+            neural = 10 ** (model.log10(classes, *_preceding(contexts[classes], starts, end)) - of_class[classes])
+            mixed = np.log10((neural + share) / 2) + logs
             lengths = np.diff(np.append(starts, len(tokens)))
             known = np.add.reduceat(here.astype(np.int64), starts)
-            for part, values in zip(parts, (lengths, known, np.add.reduceat(logs, starts), np.add.reduceat(neural, starts)), strict=False):
+            for part, values in zip(parts, (lengths, known, np.add.reduceat(logs, starts), np.add.reduceat(mixed, starts)), strict=False):
                 part.append(values)
             rare.append(tokens[~here].view(np.int64))
             sizes.append(lengths - known)

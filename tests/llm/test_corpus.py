@@ -85,6 +85,18 @@ def test_language_model_has_more_classes_for_more_words(spark):
     assert 1024 < classes[0] < classes[1] - 200
 
 
+def test_language_model_sends_a_bounded_table(monkeypatch):
+    monkeypatch.setattr(language_model, "CONTEXTS", 64)
+    monkeypatch.setattr(language_model, "SHARED_CONTEXTS", 16)
+    words = language_model.Vocabulary(*(np.zeros(0, np.uint64),) * 3, np.ones(500), 100, 400, 400)
+    contexts = words.contexts()
+    assert contexts.max() == 63 and len(set(contexts[100:148]) | {0}) == 49 and set(contexts[148:]) == set(range(16))
+    scorer = language_model.Scorer(language_model._start(words.unigram()))
+    assert scorer.total.shape == (64, 64)
+    every = np.arange(500)
+    assert (10 ** scorer.log10(every, np.full_like(every, 5), np.full_like(every, 9))).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_pieces_equal_the_library_and_decode(documents):
     texts = [None, "", " ", "a", "  Two  blanks\n\nand lines\t.", "Größe 東京 🙂 naïve", "x" * 200, "The river, the river."]
     docs = documents([(i, t, "a") for i, t in enumerate(texts)] + [(7, texts[7], "a")])

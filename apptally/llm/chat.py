@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 _CONTROL = re.compile(r"<\|(\\*)(im_start|im_end)\|>")
 _ESCAPED = re.compile(r"<\|\\(\\*)(im_start|im_end)\|>")
+#: Conversations are handed over together up to about so many ids.
+BATCH_IDS = 1 << 18
 #: How the vocabulary's tokens split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -80,6 +82,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], lines: bytes) -> Iterator[pa.Rec
 def _joined(batches: Iterator[pa.RecordBatch], learn: str) -> Iterator[pa.RecordBatch]:
     """Joins the turns of each conversation as they stream in, in order."""
     turns = ((r["conv_id"], r["role"], r["ids"], r["head"]) for batch in batches for r in batch.to_pylist())
+    found, size = [], 0
+    rows = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.bool_())), strict=True)], names=["conv_id", "ids", "learn"])
     for conv, own in groupby(turns, key=lambda t: t[0]):
         ids, edges = [], []
         for _, role, more, head in own:
@@ -90,7 +94,13 @@ def _joined(batches: Iterator[pa.RecordBatch], learn: str) -> Iterator[pa.Record
         for a, b in edges:
             change[a] += 1
             change[b] -= 1
-        yield pa.RecordBatch.from_arrays([pa.array([conv], pa.int64()), pa.array([ids], pa.list_(pa.int32())), pa.array([np.cumsum(change[:-1]).astype(bool)], pa.list_(pa.bool_()))], names=["conv_id", "ids", "learn"])
+        found.append((conv, np.array(ids, np.int32), np.cumsum(change[:-1]).astype(bool)))
+        size += len(ids)
+        if size >= BATCH_IDS:
+            yield rows()
+            found, size = [], 0
+    if found:
+        yield rows()
 
 
 def vocabulary(folder: str | None = None) -> bytes:
@@ -106,7 +116,8 @@ def format_chats(turns: DataFrame, lines: bytes, learn: str = "assistant") -> Da
     are ordered by number, missing numbers first, equal numbers by role,
     then by the hash of their text; repeated rows are turns of their own. Null roles and texts are empty,
     and rows without conv_id form one conversation. Encoding happens before the
-    shuffle; a conversation is then joined from its sorted turns.
+    shuffle; a conversation is then joined from its sorted turns. An empty table
+    gives an empty one.
     """
     sent = turns.sparkSession.sparkContext.broadcast(lines)
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))

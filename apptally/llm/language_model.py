@@ -266,7 +266,8 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     empty and has only its end. Returns the id, held_out, n_tokens, n_known
     (tokens seen in training), train_tokens, base_score and score. Repeated
     rows count and come back as often as they occur. Other columns are ignored.
-    With nothing to learn from, every token is an unseen word.
+    With nothing to learn from, every token is an unseen word. An empty table
+    gives an empty one.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("string").alias("text"))

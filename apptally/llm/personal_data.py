@@ -223,7 +223,7 @@ def personal_data(docs: DataFrame, field: ChainField | None = None, id_col: str
 
     Spans of the patterns are marked as base; the field adds those that touch
     none of them. A null or empty text has none; repeated rows are searched
-    one by one; other columns are ignored.
+    one by one; other columns are ignored. An empty table gives an empty one.
     """
     field = field or train()
 

@@ -150,7 +150,7 @@ def secrets(docs: DataFrame, formats: SecretFormats | None = None, id_col: str =
     Spans of the patterns are marked as base; tokens that the inferred formats
     explain are added as `format` where they touch none of them. A null or
     empty text has none; repeated rows are searched one by one; other columns
-    are ignored.
+    are ignored. An empty table gives an empty one.
     """
     formats = formats or train()
 

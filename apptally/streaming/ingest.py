@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from apptally import schemas
-from apptally.plans.ingest import check, checked_records, store_checked
+from apptally.plans.ingest import checked_records, ingest, store_checked
 from apptally.sources.fs import FileSystem
 from apptally.sources.storage import Store
 
@@ -58,7 +58,7 @@ def micro_batch_writer(store: Store, source_table: str, name: str, checkpoint: s
         if not names:
             names.append(f"{name}-{query_id(store.spark, checkpoint)}" if checkpoint else name)
         if source_table != "record_payloads":
-            store_once(check(source_table, batch), batch_id_of(names[0], epoch_id))
+            ingest(store, source_table, batch, batch_id_of(names[0], epoch_id))
             return
         bodies = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -67,7 +67,7 @@ def micro_batch_writer(store: Store, source_table: str, name: str, checkpoint: s
         finally:
             bodies.unpersist()
 
-    def store_once(checked: DataFrame, batch_id: str, target: str | None = None) -> None:
+    def store_once(checked: DataFrame, batch_id: str, target: str) -> None:
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store_checked(store, source_table, checked, batch_id, target=target)

@@ -191,3 +191,15 @@ def test_a_table_stays_readable_when_its_restore_is_killed(spark, monkeypatch):
     assert store.read("events").count() == 3
     mt.restore(store, path, tables=("events",))
     assert [r.event_id for r in store.read("events").collect()] == ["e9-1"]
+
+
+def test_a_stream_reads_plain_deliveries_again_rather_than_caching_them(spark, monkeypatch):
+    store = new_store(spark)
+    batch = events(spark, (9, 1), (9, 2))
+
+    def cached(*_):
+        raise AssertionError("the micro-batch was cached")
+
+    monkeypatch.setattr(type(batch), "persist", cached)
+    micro_batch_writer(store, "app_events", "s")(batch, 0)
+    assert store.read("events").count() == store.read("dau_agg").agg(F.sum("total_events")).first()[0] == 2

@@ -41,6 +41,9 @@ MAX_RECORDS_PER_FILE = 5_000_000
 # Size a rewrite aims for per Parquet file: large enough that a month of a
 # big table is a few thousand files rather than hundreds of thousands.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# Rows that one task of a rewrite sorts and writes at most, on average: rows that are
+# alike take little room in Parquet, but much more while they are shuffled and sorted.
+TARGET_FILE_ROWS = 1_000_000
 # A rewrite sends at most so many values of the leading sort columns to every task.
 MOST_CLUSTERS = 100_000
 
@@ -134,13 +137,16 @@ class Store:
 
     def files_for(self, table: str, months: list[int], target_bytes: int = TARGET_FILE_BYTES) -> dict[int, int]:
         """Planned files per month for a rewrite: the month's stored bytes
-        over the target file size, at least one. The rewrite of a month is
-        never larger than what it replaces plus new batches, so this is an
-        upper bound read from file metadata alone."""
+        over the target file size or its rows over those of a file, whichever
+        is more, at least one. The rewrite of a month is never larger than
+        what it replaces plus new batches, so this is an upper bound read from
+        file metadata alone."""
+        stored = self.read(table).where(F.col("ym").isin([int(m) for m in months]))
+        rows = dict(stored.groupBy("ym").agg(F.count(F.lit(1))).collect())
         out = {}
         for m in months:
             size = self.fs.size_bytes(f"{self.path(table)}/ym={m}")
-            out[int(m)] = max(1, -(-size // target_bytes))
+            out[int(m)] = max(1, -(-size // target_bytes), -(-rows.get(int(m), 0) // TARGET_FILE_ROWS))
         return out
 
     def _laid_out(self, table: str, df: DataFrame, files_per_month: dict[int, int]) -> DataFrame:

@@ -16,6 +16,7 @@ from apptally.operators.sample_data import sample_events, sample_errors, sample_
 from apptally.operators.sessions import latest_sessions
 from apptally.plans import ingest as ing
 from apptally.plans import maintenance as mt
+from apptally.sources import storage
 from apptally.sources.storage import Store
 from apptally.streaming.ingest import micro_batch_writer, start_ingest_stream
 from tests.conftest import data_dir
@@ -301,3 +302,14 @@ def test_compacted_files_hold_few_event_names(spark, raw_events):
         assert sum(r.a0 <= app <= r.a1 for r in names) <= 2 + len(names) / 2
     wanted = ("lumen_shop_web", "purchase")
     assert sum(tuple(r.e0) <= wanted <= tuple(r.e1) for r in names) <= 2 + len(names) / 10
+
+
+def test_a_month_of_many_like_rows_takes_several_files(spark, monkeypatch):
+    monkeypatch.setattr(storage, "TARGET_FILE_ROWS", 100, raising=False)
+    store = new_store(spark)
+    # Made-up events, so alike that they take next to no room in Parquet.
+    raw = spark.range(1000).selectExpr("'a' AS app_id", "'click' AS event_name", "timestamp_seconds(1757000000 + id) AS event_time")
+    ing.ingest(store, "app_events", raw, "b1", with_rollups=False)
+    mt.compact(store, "events")
+    per_file = [r["count"] for r in store.read("events").groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 1000 and max(per_file) < 200

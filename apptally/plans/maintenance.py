@@ -111,7 +111,8 @@ def compact(store: Store, table: str, target_file_bytes: int = TARGET_FILE_BYTES
     """Fold each month's batches into one; returns the months rewritten.
 
     Each month is written as about its stored size over
-    ``target_file_bytes`` files, sorted on the table's sort key.
+    ``target_file_bytes`` files, or one for every million rows if that is more,
+    sorted on the table's sort key.
     Raw tables keep every row (files are merged and re-sorted); rollups keep
     one row per key with the union of the states; sessions keep the winning
     version of each session. A month already held as one compacted batch is

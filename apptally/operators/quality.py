@@ -158,15 +158,21 @@ def _zero_if_null(c: str):
 
 def multiset_compare(left: DataFrame, right: DataFrame, name: str, left_label: str, right_label: str) -> DataFrame:
     """One row: row counts of both sides and whether they hold the same rows
-    as multisets. Only row digests are shuffled; nothing reaches the driver."""
+    as multisets.
+
+    The digests of each side's rows are added up in the tasks that read them,
+    and the sums compared, so no row is shuffled. Each digest is added in three
+    parts of 21 bits, whose sums hold trillions of rows.
+    """
     digest = row_digest(left.columns).alias("_digest")
-    tagged = left.select(digest, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(digest, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
-    )
-    grouped = tagged.groupBy("_digest").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
-    summary = grouped.agg(
-        F.coalesce(F.sum("_l"), F.lit(0)).cast("long").alias(left_label),
-        F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias(right_label),
-        F.coalesce(F.bool_and(F.col("_l") == F.col("_r")), F.lit(True)).alias("same"),
+    tagged = left.select(digest, F.lit(1).alias("_side")).unionByName(right.select(digest, F.lit(-1).alias("_side")))
+    parts = [F.shiftright("_digest", bits).bitwiseAND(F.lit(2**21 - 1)) for bits in (0, 21, 42)]
+    same = F.sum("_side") == 0
+    for part in parts:
+        same = same & (F.sum(F.col("_side") * part) == 0)
+    summary = tagged.agg(
+        F.count_if(F.col("_side") == 1).alias(left_label),
+        F.count_if(F.col("_side") == -1).alias(right_label),
+        F.coalesce(same, F.lit(True)).alias("same"),
     )
     return summary.select(F.lit(name).alias("table_name"), left_label, right_label, "same")

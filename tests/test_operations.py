@@ -133,3 +133,16 @@ def test_error_bursts_view_for_sql(spark):
     via_sql = spark.sql("SELECT app_id, error_type, hour, errors FROM v_error_bursts").collect()
     direct = reports.error_bursts(store.rows("errors")).select("app_id", "error_type", "hour", "errors").collect()
     assert via_sql and sorted(via_sql) == sorted(direct)
+
+
+def test_tables_are_compared_without_shuffling_their_rows(spark):
+    def same(left, right):
+        found = quality.multiset_compare(*(spark.createDataFrame([(x,) for x in rows], "v string") for rows in (left, right)), "t", "l", "r")
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        return tuple(found.first())
+
+    assert same(["a", "a", None], [None, "a", "a"]) == ("t", 3, 3, True)
+    assert same(["a", "a", "b"], ["a", "b", "b"]) == ("t", 3, 3, False)
+    assert same(["a", ""], ["a", None]) == ("t", 2, 2, False)
+    assert same(["a"], []) == ("t", 1, 0, False)
+    assert same([], []) == ("t", 0, 0, True)
